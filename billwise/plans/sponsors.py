@@ -19,7 +19,7 @@ from billwise import config
 from billwise.functions import strip_spaces
 from billwise.operators import latest_per_key, sort_columns, top_k, top_k_per_group
 from billwise.plans.bills import stage_passed_topic_bills, topic_bills
-from billwise.sources.responses import parse_sponsor_responses, request_ok
+from billwise.sources.responses import parse_sponsor_responses, request_ok, spread_for_parsing
 
 STAGED_SPONSOR_COLUMNS = (
     "bill_number",
@@ -70,16 +70,18 @@ def sponsor_results_for_keys(
     """
     usable = (
         parse_sponsor_responses(
-            responses.where(
-                (F.col("jurisdiction") == F.lit(jurisdiction)) & (F.col("session") == F.lit(session))
+            spread_for_parsing(
+                responses.where(
+                    (F.col("jurisdiction") == F.lit(jurisdiction)) & (F.col("session") == F.lit(session))
+                ).select("request_id", "fetched_at", "identifiers", "http_status", "body")
             )
         )
-        .where("usable")
         .select(
             "request_id",
             "fetched_at",
             "results",
-            F.explode(F.array_distinct("identifiers")).alias("key"),
+            # Only usable responses request keys; exploding a null list yields no rows.
+            F.explode(F.when(F.col("usable"), F.array_distinct("identifiers"))).alias("key"),
         )
     )
     asked = usable.join(keys, "key", "left_semi").select(
@@ -142,14 +144,17 @@ def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
     greater request id, then the earlier position in that response).
     """
     results = (
-        parse_sponsor_responses(responses)
-        .where("usable")
+        parse_sponsor_responses(
+            spread_for_parsing(
+                responses.select("jurisdiction", "session", "request_id", "fetched_at", "http_status", "body")
+            )
+        )
         .select(
             "jurisdiction",
             "session",
             "request_id",
             "fetched_at",
-            F.posexplode("results").alias("result_index", "result"),
+            F.posexplode(F.when(F.col("usable"), F.col("results"))).alias("result_index", "result"),
         )
         .withColumn("bill_key", strip_spaces("result.identifier"))
         .withColumn("neg_index", -F.col("result_index"))
@@ -174,8 +179,10 @@ def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
 
 def sponsor_entry_rejects(responses: DataFrame) -> DataFrame:
     """Entries of usable sponsor responses that lack a person or a current role."""
-    usable = parse_sponsor_responses(responses.dropDuplicates(["request_id"])).where("usable")
-    results = usable.select("request_id", F.posexplode("results").alias("result_index", "result"))
+    parsed = parse_sponsor_responses(responses.dropDuplicates(["request_id"]))
+    results = parsed.select(
+        "request_id", F.posexplode(F.when(F.col("usable"), F.col("results"))).alias("result_index", "result")
+    )
     entries = results.select(
         "request_id",
         "result_index",

@@ -1,11 +1,9 @@
 """Parse landed service responses.
 
-Each landed response row holds the raw ``body`` text. A body is parsed once,
-with ``try_parse_json`` into a variant, and the documented list is read from
-that variant with a typed ``try_variant_get``. One parse therefore answers
-both "does the body parse as JSON at all" and "does it hold the documented
-list", and a broken body never fails the job: it becomes a reject with a
-reason instead.
+Each landed response row holds the raw ``body`` text. The documented list is read
+with one typed ``from_json`` pass, and a cheap ``try_parse_json`` check tells
+whether the body is JSON at all. A broken body never fails the job: it
+becomes a reject with a reason instead.
 """
 
 from __future__ import annotations
@@ -43,6 +41,19 @@ SERVICE_LISTS = {
 OK_STATUS = 200
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when a scan yields fewer partitions than cores.
+
+    Landed bodies are large JSON texts; a landing file with one row group
+    would otherwise be parsed by a single task. Large inputs already have
+    more partitions than cores and are left untouched (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_body(
     df: DataFrame,
     list_field: str,
@@ -54,17 +65,19 @@ def parse_body(
     """Add ``json_ok``, ``list_col`` and ``usable`` to landed response rows.
 
     * ``json_ok``: the body parses as JSON.
-    * ``list_col``: the documented list, typed; null when absent or mis-shaped.
-    * ``usable``: status 200 and the documented list is present.
+    * ``list_col``: the documented list, typed; null when absent, mis-shaped
+      or when the body does not parse.
+    * ``usable``: status 200, the body parses and the documented list is present.
+
+    The typed list comes from one streaming ``from_json`` pass; ``json_ok`` is
+    only computed where a caller uses it.
     """
-    variant = F.try_parse_json(F.col(body_col))
-    parsed = df.withColumn("_variant", variant)
-    items = F.try_variant_get(F.col("_variant"), f"$.{list_field}", list_type)
+    parsed = F.from_json(F.col(body_col), f"{list_field} {list_type}")[list_field]
+    ok = json_parses(body_col)
     return (
-        parsed.withColumn("json_ok", F.col("_variant").isNotNull())
-        .withColumn(list_col, items)
+        df.withColumn("json_ok", ok)
+        .withColumn(list_col, F.when(F.col("json_ok"), parsed))
         .withColumn("usable", (F.col(status_col) == OK_STATUS) & F.col(list_col).isNotNull())
-        .drop("_variant")
     )
 
 
