@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise import config
-from billwise.plans import audit, bills, committees, reports, roster, sponsors, summaries, topics
+from billwise.plans import audit, bills, committees, master, refresh, reports, roster, sponsors, summaries, topics
+from billwise.sinks.tables import TableStore, default_store_root
 from billwise.sources.landing import Landing
 
 
@@ -154,8 +155,8 @@ def passed_topic_bills_all_sessions(spark: SparkSession, landing: str) -> DataFr
 
 
 def merge_bill_master(spark: SparkSession, landing: str) -> DataFrame:
-    """Latest known version of every bill over all snapshots."""
-    return bills.merge_bill_master(_land(spark, landing).bill_entries)
+    """Latest known version of every bill over all snapshots (merge state built in one batch)."""
+    return master.master_table(master.master_state(_land(spark, landing).bill_entries))
 
 
 def bill_status_history(spark: SparkSession, landing: str) -> DataFrame:
@@ -342,3 +343,68 @@ def duplicate_landing_report(spark: SparkSession, landing: str) -> DataFrame:
 def export_request_log(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed service request with ISO 8601 fetch time."""
     return audit.export_request_log(_land(spark, landing))
+
+
+# Refresh jobs that write stored tables
+
+
+def _store(spark: SparkSession, store_root: str | None) -> TableStore:
+    return TableStore(spark, store_root or default_store_root(spark))
+
+
+def full_refresh(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the nine pipeline tables in order; rows written per table."""
+    return refresh.full_refresh(_land(spark, landing), _store(spark, store_root))
+
+
+def refresh_all_sessions(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the seven all-session tables in order; rows written per table."""
+    return refresh.refresh_all_sessions(_land(spark, landing), _store(spark, store_root))
+
+
+def replace_table_atomically(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Atomically replace the stored source bill table and read it back."""
+    return refresh.replace_source_bills(_land(spark, landing), _store(spark, store_root))
+
+
+# Streaming jobs: each call runs a fresh stream over everything landed so far.
+
+
+def _stream_store(spark: SparkSession, name: str) -> tuple[TableStore, str]:
+    from billwise.sinks.tables import fresh_run_folder
+
+    return TableStore(spark, fresh_run_folder(spark, "tables", name)), fresh_run_folder(spark, "streams", name)
+
+
+def stream_latest_bill_status(spark: SparkSession, landing: str) -> DataFrame:
+    """Each bill's latest landed status, kept current as entries stream in."""
+    from billwise.streaming import landings
+
+    store, checkpoint = _stream_store(spark, "latest_bill_status")
+    return landings.latest_bill_status(spark, landing, store, checkpoint)
+
+
+def stream_newly_passed_bills(spark: SparkSession, landing: str) -> DataFrame:
+    """Each bill once, from its earliest passed entry in the stream."""
+    from billwise.streaming import landings
+
+    store, checkpoint = _stream_store(spark, "newly_passed_bills")
+    return landings.newly_passed_bills(spark, landing, store, checkpoint)
+
+
+def stream_request_outcomes_hourly(spark: SparkSession, landing: str) -> DataFrame:
+    """Requests and failures per service and UTC hour from the response streams."""
+    from billwise.streaming import landings
+
+    store, checkpoint = _stream_store(spark, "request_outcomes_hourly")
+    return landings.request_outcomes_hourly(spark, landing, store, checkpoint)
+
+
+def stream_dedupe_responses(spark: SparkSession, landing: str) -> DataFrame:
+    """Sponsor responses landed from a stream with each request exactly once."""
+    from billwise.sinks.tables import fresh_run_folder
+    from billwise.streaming import landings
+
+    output = fresh_run_folder(spark, "tables", "dedupe_responses")
+    checkpoint = fresh_run_folder(spark, "streams", "dedupe_responses")
+    return landings.dedupe_responses(spark, landing, output, checkpoint)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from billwise import config
 from billwise.functions import contains_any, is_calendar_date, status_as_int
-from billwise.operators import greatest_of, latest_per_key
+from billwise.operators import greatest_of
 
 # Columns of the source bill table, in order.
 SRC_BILL_COLUMNS = (
@@ -124,39 +124,6 @@ def _bill_entry_rows(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("bill_id").isNotNull()).dropDuplicates(["snapshot_id", "entry_key"])
 
 
-def merge_bill_master(entries: DataFrame) -> DataFrame:
-    """Each bill's latest known version over all snapshots, with its sighting history.
-
-    One grouped aggregation per (session, bill): the latest values by
-    (fetched_at, snapshot_id), the first and last sighting and the number of
-    snapshots. Every aggregate is order-insensitive and idempotent under
-    repeats, so any split of the input into batches, in any order, gives the
-    same table.
-    """
-    rows = entries.where(F.col("bill_id").isNotNull())
-    values = ["number", "status", "last_action", "last_action_date", "title", "description"]
-    latest = F.max_by(F.struct(*values), F.struct("fetched_at", "snapshot_id"))
-    out = rows.groupBy("requested_session", "bill_id").agg(
-        latest.alias("_v"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count_distinct("snapshot_id").alias("snapshots"),
-    )
-    return out.select(
-        "requested_session",
-        "bill_id",
-        F.col("_v.number").alias("number"),
-        status_as_int("_v.status").alias("status"),
-        F.col("_v.last_action").alias("last_action"),
-        F.col("_v.last_action_date").alias("last_action_date"),
-        F.col("_v.title").alias("title"),
-        F.col("_v.description").alias("description"),
-        "first_seen",
-        "last_seen",
-        "snapshots",
-    )
-
-
 def bill_status_history(entries: DataFrame) -> DataFrame:
     """Validity intervals of each bill's status across snapshots.
 
@@ -255,3 +222,25 @@ def session_pass_rates(entries: DataFrame) -> DataFrame:
         )
         .withColumn("pass_rate", F.col("passed") / F.col("bills"))
     )
+
+
+def passed_topic_from_source(
+    src: DataFrame,
+    session: int = config.DEFAULT_SESSION,
+    state: str = config.DEFAULT_STATE,
+    keywords: Sequence[str] = config.CLIMATE_KEYWORDS,
+) -> DataFrame:
+    """The staging selection applied to an already built source bill table."""
+    cond = (
+        (F.col("requested_session") == F.lit(session))
+        & (F.col("status") == config.PASSED_STATUS)
+        & contains_any(["title", "description"], keywords)
+    )
+    return src.where(cond).select(
+        F.lit(state).alias("state"),
+        F.col("number").alias("bill_number"),
+        "title",
+        "status",
+        "last_action",
+        "last_action_date",
+    )
