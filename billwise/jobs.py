@@ -408,3 +408,48 @@ def stream_dedupe_responses(spark: SparkSession, landing: str) -> DataFrame:
     output = fresh_run_folder(spark, "tables", "dedupe_responses")
     checkpoint = fresh_run_folder(spark, "streams", "dedupe_responses")
     return landings.dedupe_responses(spark, landing, output, checkpoint)
+
+
+# Networks, sketches and similarity
+
+
+def cosponsor_components(spark: SparkSession, landing: str) -> DataFrame:
+    """Connected components of the co-sponsorship graph per jurisdiction and session."""
+    from billwise.plans import network
+
+    return network.cosponsor_components(flatten_all_sponsorships(spark, landing))
+
+
+def sponsor_network_rank(spark: SparkSession, landing: str) -> DataFrame:
+    """PageRank of co-sponsor endorsements directed at primary sponsors."""
+    from billwise.plans import network
+
+    return network.sponsor_network_rank(flatten_all_sponsorships(spark, landing))
+
+
+def approx_distinct_sponsors_per_session(spark: SparkSession, landing: str) -> DataFrame:
+    """Estimated distinct sponsoring people per jurisdiction and session."""
+    from billwise.plans import sketches
+
+    return sketches.approx_distinct_sponsors(flatten_all_sponsorships(spark, landing))
+
+
+def approx_sponsors_per_bill_quantiles(spark: SparkSession, landing: str) -> DataFrame:
+    """Median, 90th and 99th percentile of sponsors per bill."""
+    from billwise.plans import sketches
+
+    return sketches.sponsors_per_bill_quantiles(flatten_all_sponsorships(spark, landing))
+
+
+def approx_heavy_sponsors(spark: SparkSession, landing: str) -> DataFrame:
+    """People holding at least one percent of all sponsorships."""
+    from billwise.plans import sketches
+
+    return sketches.heavy_sponsors(flatten_all_sponsorships(spark, landing))
+
+
+def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
+    """Pairs of bills in one session with near-identical descriptions."""
+    from billwise.plans import similarity
+
+    return similarity.similar_descriptions(build_src_bills(spark, landing))
