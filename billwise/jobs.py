@@ -453,3 +453,29 @@ def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
     from billwise.plans import similarity
 
     return similarity.similar_descriptions(build_src_bills(spark, landing))
+
+
+# Learning and identity resolution
+
+
+def learn_topic_classifier(spark: SparkSession, landing: str, topic: str = config.DEFAULT_TOPIC) -> DataFrame:
+    """Train a text classifier for a topic on the keyword labels and score every source bill."""
+    from billwise.plans import classifier
+
+    land = _land(spark, landing)
+    keywords = topics.keyword_lists(land.topic_keywords).get(topic, list(config.CLIMATE_KEYWORDS))
+    labelled = classifier.labelled_bills(bills.src_bills(land.bill_entries), keywords)
+    model = classifier.train_topic_model(labelled)
+    return classifier.score_bills(model, labelled)
+
+
+def resolve_sponsor_identities(spark: SparkSession, landing: str) -> DataFrame:
+    """Link sponsor and committee-member names to roster people."""
+    from billwise.plans import identity
+
+    land = _land(spark, landing)
+    names = identity.response_names(
+        sponsors.flatten_all_sponsorships(land.sponsor_responses),
+        committees.flatten_all_committee_memberships(land.committee_pages),
+    )
+    return identity.resolve_identities(names, land.roster)

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billwise.session import ship_package
 from billwise.sinks.tables import checkpoint_root
 
 
@@ -139,6 +140,7 @@ def _pagerank_local(vertices: DataFrame, edges: DataFrame, keys: list[str], damp
             out.insert(len(out.columns) - 2, k, pdf[k].iloc[0])
         return out[[*keys, "vertex", "rank"]]
 
+    ship_package(vertices.sparkSession)
     cast_keys = [F.col(k).cast("string").alias(k) for k in keys]
     return rows.select(*cast_keys, "a", "b", "w").groupBy(*keys).applyInPandas(solve, out_schema)
 

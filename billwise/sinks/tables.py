@@ -26,8 +26,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -90,21 +89,19 @@ class TableStore:
     ) -> int:
         """Write ``df`` as the new version of ``name`` and return the rows written.
 
-        The row count is observed during the write itself, so the data is
-        not scanned twice. ``tag`` names the version (it must sort after the
+        The row count is read back from the written Parquet files, whose
+        footers hold it, so the data itself is not scanned again. ``tag`` names the version (it must sort after the
         tags of earlier versions, e.g. a zero-padded batch id); by default the
         current time in milliseconds is used.
         """
         tag = tag if tag is not None else f"{int(time.time() * 1000):013d}"
         version = f"v{tag}_{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
-        obs = Observation(f"rows_{name}_{version}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return int(obs.get["rows"])
+        return self.spark.read.parquet(path).count()
 
     def replace_and_read(self, name: str, df: DataFrame) -> tuple[DataFrame, int]:
         """Replace ``name`` with ``df``, then return the stored version and its row count."""
