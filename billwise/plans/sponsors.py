@@ -52,8 +52,8 @@ def _complete(entry: Column) -> Column:
 
 
 def staged_sponsor_keys(staged: DataFrame) -> DataFrame:
-    """Distinct space-free bill numbers of the staged bills, as ``key``."""
-    return staged.select(strip_spaces("bill_number").alias("key")).where(F.col("key").isNotNull()).distinct()
+    """Distinct space-free bill numbers of the staged bills, as ``key`` (a null number stays null)."""
+    return staged.select(strip_spaces("bill_number").alias("key")).distinct()
 
 
 def sponsor_results_for_keys(
@@ -336,7 +336,9 @@ def pending_sponsor_lookups(
         F.max_by("http_status", F.struct("fetched_at", "request_id")).alias("last_status"),
         F.max(F.col("ok").cast("int")).alias("_done"),
     )
-    out = keys.join(per_key, "key", "left").where(F.coalesce(F.col("_done"), F.lit(0)) == 0)
+    out = keys.join(per_key, keys["key"].eqNullSafe(per_key["key"]), "left").where(
+        F.coalesce(F.col("_done"), F.lit(0)) == 0
+    ).select(keys["key"], "attempts", "last_status")
     return out.select(
         "key",
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
@@ -352,7 +354,8 @@ def plan_sponsor_batches(staged: DataFrame, batch_size: int = config.SPONSOR_BAT
     cut into runs of ``batch_size``. No global ordering or single-task window
     is needed, and each bucket ends in at most one short batch.
     """
-    keys = staged_sponsor_keys(staged).withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    requestable = staged_sponsor_keys(staged).where(F.col("key").isNotNull())
+    keys = requestable.withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     rn = F.row_number().over(Window.partitionBy("_bucket").orderBy("key")) - 1
     numbered = keys.withColumn("_slot", F.floor(rn / batch_size))
     batches = numbered.groupBy("_bucket", "_slot").agg(F.sort_array(F.collect_list("key")).alias("keys"))
