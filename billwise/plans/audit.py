@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from billwise import config
 from billwise.functions import iso_utc_text, utc_day
 from billwise.sources.landing import Landing
-from billwise.sources.responses import SERVICE_LISTS, json_parses, parse_body, reject_reason, request_ok
+from billwise.sources.responses import (
+    SERVICE_LISTS,
+    json_parses,
+    parse_body,
+    reject_reason,
+    request_ok,
+    spread_for_parsing,
+)
 
 RESPONSE_COLUMNS = ("request_id", "fetched_at", "http_status", "body")
 
@@ -30,17 +37,28 @@ def tagged_responses(land: Landing, columns=RESPONSE_COLUMNS) -> DataFrame:
     return out
 
 
-def _distinct_requests(land: Landing) -> DataFrame:
-    return tagged_responses(land).dropDuplicates(["service", "request_id"])
+def _distinct_requests(rows: DataFrame) -> DataFrame:
+    """One row per (service, request id).
+
+    Copies of a request are identical, so callers first reduce each row to its
+    few derived columns and only then de-duplicate: the shuffle carries those
+    columns, never the response bodies.
+    """
+    return rows.dropDuplicates(["service", "request_id"])
 
 
 def quarantine_bad_responses(land: Landing) -> DataFrame:
-    """Every distinct landed response that cannot be used, with its reason."""
+    """Every distinct landed response that cannot be used, with its reason.
+
+    Each landed row is judged where it is read (parse and reason are
+    row-local); only the rejects, reduced to five small columns, are
+    shuffled to remove landed copies.
+    """
     parts = []
     for service, table in config.RESPONSE_TABLES.items():
         field, typ = SERVICE_LISTS[service]
-        rows = land.table(table).select(*RESPONSE_COLUMNS).dropDuplicates(["request_id"])
-        parsed = parse_body(rows, field, typ, list_col="items")
+        landed = spread_for_parsing(land.table(table).select(*RESPONSE_COLUMNS))
+        parsed = parse_body(landed, field, typ, list_col="items")
         parts.append(
             parsed.select(
                 F.lit(service).alias("service"),
@@ -53,16 +71,17 @@ def quarantine_bad_responses(land: Landing) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return _distinct_requests(out)
 
 
 def lookup_failure_rates_daily(land: Landing) -> DataFrame:
     """Per service and UTC day: distinct requests, failures and the failure rate."""
-    rows = _distinct_requests(land).select(
-        "service", utc_day("fetched_at").alias("day"), (~request_ok()).alias("failed")
+    rows = tagged_responses(land).select(
+        "service", "request_id", utc_day("fetched_at").alias("day"), (~request_ok()).alias("failed")
     )
     return (
-        rows.groupBy("service", "day")
+        _distinct_requests(rows)
+        .groupBy("service", "day")
         .agg(F.count(F.lit(1)).alias("requests"), F.count_if("failed").alias("failures"))
         .withColumn("failure_rate", F.col("failures") / F.col("requests"))
     )
@@ -97,13 +116,14 @@ def duplicate_landing_report(land: Landing) -> DataFrame:
 
 def export_request_log(land: Landing) -> DataFrame:
     """Every distinct landed request with its ISO 8601 UTC fetch time and outcome."""
-    return _distinct_requests(land).select(
+    rows = tagged_responses(land).select(
         "service",
         "request_id",
         iso_utc_text("fetched_at").alias("fetched_iso"),
         "http_status",
         request_ok().alias("ok"),
     )
+    return _distinct_requests(rows)
 
 
 __all__ = [

@@ -178,8 +178,14 @@ def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
 
 
 def sponsor_entry_rejects(responses: DataFrame) -> DataFrame:
-    """Entries of usable sponsor responses that lack a person or a current role."""
-    parsed = parse_sponsor_responses(responses.dropDuplicates(["request_id"]))
+    """Entries of usable sponsor responses that lack a person or a current role.
+
+    Rejects are found where each response is read; landed copies are removed
+    afterwards on the small reject rows rather than on the response bodies.
+    """
+    parsed = parse_sponsor_responses(
+        spread_for_parsing(responses.select("request_id", "http_status", "body"))
+    )
     results = parsed.select(
         "request_id", F.posexplode(F.when(F.col("usable"), F.col("results"))).alias("result_index", "result")
     )
@@ -192,13 +198,15 @@ def sponsor_entry_rejects(responses: DataFrame) -> DataFrame:
     reason = F.when(F.col("entry.person").isNull(), F.lit("no_person")).when(
         F.col("entry.person.current_role").isNull(), F.lit("no_role")
     )
-    return entries.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    rejects = entries.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "request_id",
         F.col("result_index").cast("int").alias("result_index"),
         F.col("entry_index").cast("int").alias("entry_index"),
         "identifier",
         "reason",
     )
+    # Landed copies of a response give identical rejects; only these small rows are shuffled.
+    return rejects.dropDuplicates(["request_id", "result_index", "entry_index"])
 
 
 def sponsor_counts(sponsorships: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
