@@ -19,6 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a quoted Spark SQL column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def strip_spaces(c: Column | str) -> Column:
     """Remove every space character; tabs and letter case are left alone."""
     return F.replace(_col(c), F.lit(" "), F.lit(""))
@@ -58,10 +68,16 @@ def contains_any(columns: Iterable[Column | str], keywords: Iterable[str]) -> Co
     A null column never matches but does not block a match in another
     column. With no keywords the result is false.
     """
+    keywords = list(keywords)
+    columns = list(columns)
+    if not keywords or not columns:
+        return F.lit(False)
+    if all(isinstance(c, str) for c in columns):
+        # One SQL expression keeps plan construction to a single call however many terms.
+        terms = [f"coalesce(contains({sql_name(c)}, {sql_string(k)}), false)" for c in columns for k in keywords]
+        return F.expr(" OR ".join(terms))
     cols = [_col(c) for c in columns]
     terms = [F.coalesce(c.contains(F.lit(k)), F.lit(False)) for c in cols for k in keywords]
-    if not terms:
-        return F.lit(False)
     out = terms[0]
     for t in terms[1:]:
         out = out | t
@@ -88,6 +104,10 @@ def null_placeholders(
     c: Column | str, tokens: Iterable[str] = config.PLACEHOLDER_TOKENS
 ) -> Column:
     """Turn empty text and exact placeholder tokens into null."""
+    if isinstance(c, str):
+        ref = sql_name(c)
+        listed = ", ".join(sql_string(t) for t in ["", *tokens])
+        return F.expr(f"CASE WHEN {ref} IN ({listed}) THEN CAST(NULL AS STRING) ELSE {ref} END")
     value = _col(c)
     missing = (value == F.lit("")) | value.isin(list(tokens))
     return F.when(missing, F.lit(None).cast("string")).otherwise(value)

@@ -43,7 +43,7 @@ def build_src_legislators(
     """
     cols = []
     for c in roster.columns:
-        value = null_placeholders(F.col(c).cast("string"), tokens)
+        value = null_placeholders(c, tokens)
         if c == "image":
             value = canonical_url(value, marker, prefix)
         cols.append(value.alias(c))

@@ -20,14 +20,51 @@ COMMITTEE_ALLOWLIST = "committee_allowlist"
 TOPIC_KEYWORDS = "topic_keywords"
 
 
+# Declared schemas of the landing tables. Reading with a declared schema
+# skips footer inference (a job per read) and pins the types the plans
+# rely on, whatever the writer of a landing file inferred.
+LANDING_SCHEMAS = {
+    BILL_ENTRIES: (
+        "snapshot_id bigint, fetched_at timestamp, requested_session bigint, entry_key string, "
+        "bill_id bigint, number string, change_hash string, url string, status_date string, "
+        "status string, last_action_date string, last_action string, title string, description string, "
+        "session_id bigint, state_id bigint, year_start int, year_end int, prefile int, sine_die int, "
+        "prior int, special int, session_tag string, session_title string, session_name string"
+    ),
+    LEGISLATOR_ROSTER: (
+        "id string, name string, current_party string, current_district string, current_chamber string, "
+        "given_name string, family_name string, gender string, email string, birth_date string, "
+        "image string, links string, capitol_address string, capitol_voice string, "
+        "district_address string, district_voice string, jurisdiction string"
+    ),
+    SPONSOR_RESPONSES: (
+        "request_id bigint, jurisdiction string, session string, identifiers array<string>, "
+        "fetched_at timestamp, http_status int, body string, error string"
+    ),
+    COMMITTEE_PAGES: (
+        "request_id bigint, jurisdiction string, chamber string, page int, per_page int, "
+        "fetched_at timestamp, http_status int, body string, error string"
+    ),
+    SUMMARY_SEARCHES: (
+        "request_id bigint, search_text string, state_code string, fetched_at timestamp, "
+        "http_status int, body string, error string"
+    ),
+    COMMITTEE_ALLOWLIST: "topic string, chamber string, committee_name string",
+    TOPIC_KEYWORDS: "topic string, keyword string",
+}
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of landing table ``name`` under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landing table lazily."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one landing table lazily, with its declared schema when it has one."""
+    reader = spark.read
+    if name in LANDING_SCHEMAS:
+        reader = reader.schema(LANDING_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
