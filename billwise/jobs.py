@@ -11,8 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise import config
-from billwise.plans import audit, bills, committees, master, refresh, reports, roster, sponsors, summaries, topics
-from billwise.sinks.tables import TableStore, default_store_root
+from billwise.operators import read_ordered
+from billwise.plans import (
+    audit,
+    bills,
+    classifier,
+    committees,
+    identity,
+    master,
+    network,
+    refresh,
+    reports,
+    roster,
+    similarity,
+    sketches,
+    sponsors,
+    summaries,
+    topics,
+)
+from billwise.sinks.tables import TableStore, default_store_root, fresh_run_folder
+from billwise.streaming import landings
 from billwise.sources.landing import Landing
 
 
@@ -117,8 +135,6 @@ def read_table_ordered(
     limit: int | None = 1000,
 ) -> DataFrame:
     """Generic ordered, limited read, applied to the source legislator table."""
-    from billwise.operators import read_ordered
-
     return read_ordered(build_src_legislators(spark, landing), order, limit)
 
 
@@ -371,40 +387,29 @@ def replace_table_atomically(spark: SparkSession, landing: str, store_root: str
 
 
 def _stream_store(spark: SparkSession, name: str) -> tuple[TableStore, str]:
-    from billwise.sinks.tables import fresh_run_folder
-
     return TableStore(spark, fresh_run_folder(spark, "tables", name)), fresh_run_folder(spark, "streams", name)
 
 
 def stream_latest_bill_status(spark: SparkSession, landing: str) -> DataFrame:
     """Each bill's latest landed status, kept current as entries stream in."""
-    from billwise.streaming import landings
-
     store, checkpoint = _stream_store(spark, "latest_bill_status")
     return landings.latest_bill_status(spark, landing, store, checkpoint)
 
 
 def stream_newly_passed_bills(spark: SparkSession, landing: str) -> DataFrame:
     """Each bill once, from its earliest passed entry in the stream."""
-    from billwise.streaming import landings
-
     store, checkpoint = _stream_store(spark, "newly_passed_bills")
     return landings.newly_passed_bills(spark, landing, store, checkpoint)
 
 
 def stream_request_outcomes_hourly(spark: SparkSession, landing: str) -> DataFrame:
     """Requests and failures per service and UTC hour from the response streams."""
-    from billwise.streaming import landings
-
     store, checkpoint = _stream_store(spark, "request_outcomes_hourly")
     return landings.request_outcomes_hourly(spark, landing, store, checkpoint)
 
 
 def stream_dedupe_responses(spark: SparkSession, landing: str) -> DataFrame:
     """Sponsor responses landed from a stream with each request exactly once."""
-    from billwise.sinks.tables import fresh_run_folder
-    from billwise.streaming import landings
-
     output = fresh_run_folder(spark, "tables", "dedupe_responses")
     checkpoint = fresh_run_folder(spark, "streams", "dedupe_responses")
     return landings.dedupe_responses(spark, landing, output, checkpoint)
@@ -415,43 +420,31 @@ def stream_dedupe_responses(spark: SparkSession, landing: str) -> DataFrame:
 
 def cosponsor_components(spark: SparkSession, landing: str) -> DataFrame:
     """Connected components of the co-sponsorship graph per jurisdiction and session."""
-    from billwise.plans import network
-
     return network.cosponsor_components(flatten_all_sponsorships(spark, landing))
 
 
 def sponsor_network_rank(spark: SparkSession, landing: str) -> DataFrame:
     """PageRank of co-sponsor endorsements directed at primary sponsors."""
-    from billwise.plans import network
-
     return network.sponsor_network_rank(flatten_all_sponsorships(spark, landing))
 
 
 def approx_distinct_sponsors_per_session(spark: SparkSession, landing: str) -> DataFrame:
     """Estimated distinct sponsoring people per jurisdiction and session."""
-    from billwise.plans import sketches
-
     return sketches.approx_distinct_sponsors(flatten_all_sponsorships(spark, landing))
 
 
 def approx_sponsors_per_bill_quantiles(spark: SparkSession, landing: str) -> DataFrame:
     """Median, 90th and 99th percentile of sponsors per bill."""
-    from billwise.plans import sketches
-
     return sketches.sponsors_per_bill_quantiles(flatten_all_sponsorships(spark, landing))
 
 
 def approx_heavy_sponsors(spark: SparkSession, landing: str) -> DataFrame:
     """People holding at least one percent of all sponsorships."""
-    from billwise.plans import sketches
-
     return sketches.heavy_sponsors(flatten_all_sponsorships(spark, landing))
 
 
 def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
     """Pairs of bills in one session with near-identical descriptions."""
-    from billwise.plans import similarity
-
     return similarity.similar_descriptions(build_src_bills(spark, landing))
 
 
@@ -460,8 +453,6 @@ def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
 
 def learn_topic_classifier(spark: SparkSession, landing: str, topic: str = config.DEFAULT_TOPIC) -> DataFrame:
     """Train a text classifier for a topic on the keyword labels and score every source bill."""
-    from billwise.plans import classifier
-
     land = _land(spark, landing)
     keywords = topics.keyword_lists(land.topic_keywords).get(topic, list(config.CLIMATE_KEYWORDS))
     labelled = classifier.labelled_bills(bills.src_bills(land.bill_entries), keywords)
@@ -471,8 +462,6 @@ def learn_topic_classifier(spark: SparkSession, landing: str, topic: str = confi
 
 def resolve_sponsor_identities(spark: SparkSession, landing: str) -> DataFrame:
     """Link sponsor and committee-member names to roster people."""
-    from billwise.plans import identity
-
     land = _land(spark, landing)
     names = identity.response_names(
         sponsors.flatten_all_sponsorships(land.sponsor_responses),

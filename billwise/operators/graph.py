@@ -92,7 +92,7 @@ def weighted_pagerank(
     edges: DataFrame,
     keys: Sequence[str],
     damping: float = 0.85,
-    local_max_vertices: int = 3000,
+    local_max_vertices: int = 1000,
     tolerance: float = 1e-12,
     max_iterations: int = 500,
 ) -> DataFrame:

@@ -37,7 +37,7 @@ def endorsement_edges(flat: DataFrame) -> DataFrame:
     return pairs.groupBy(*GRAPH, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def sponsor_network_rank(flat: DataFrame, damping: float = 0.85, local_max_vertices: int = 3000) -> DataFrame:
+def sponsor_network_rank(flat: DataFrame, damping: float = 0.85, local_max_vertices: int = 1000) -> DataFrame:
     """PageRank of co-sponsor endorsements directed at primary sponsors, per jurisdiction and session."""
     vertices = _people(flat).select(*GRAPH, F.col("ocd_person_id").alias("vertex")).distinct()
     ranks = weighted_pagerank(vertices, endorsement_edges(flat), GRAPH, damping, local_max_vertices)
