@@ -9,6 +9,7 @@ defaults in ``billwise.config``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwise import config
 from billwise.operators import read_ordered
@@ -29,6 +30,7 @@ from billwise.plans import (
     summaries,
     topics,
 )
+from billwise.sinks.exports import write_json_lines
 from billwise.sinks.tables import TableStore, default_store_root, fresh_run_folder
 from billwise.streaming import landings
 from billwise.sources.landing import Landing
@@ -153,13 +155,17 @@ def influencer_cards(spark: SparkSession, landing: str) -> DataFrame:
     return reports.influencer_cards(report_influence_scores(spark, landing))
 
 
-def export_reports_json(spark: SparkSession, landing: str) -> DataFrame:
-    """The three reports as JSON records."""
-    return reports.export_reports_json(
+def export_reports_json(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+    """The three reports as JSON records; with ``output``, also written as one JSON Lines folder per report."""
+    records = reports.export_reports_json(
         report_top_sponsors(spark, landing),
         report_passed_bills(spark, landing),
         report_influence_scores(spark, landing),
     )
+    if output is not None:
+        write_json_lines(records, output)
+        return spark.read.text(output).select("report", F.col("value").alias("record"))
+    return records
 
 
 # All-session and all-jurisdiction tables

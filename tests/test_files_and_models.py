@@ -82,3 +82,14 @@ def test_report_plans_stay_in_the_jvm_and_push_filters(spark):
 def test_influence_report_aggregates_once(spark):
     text = jobs.report_influence_scores(spark, landing("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Aggregate [member_name") == 1
+
+
+def test_export_reports_json_lines(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "export")
+    written = jobs.export_reports_json(spark, landing("odd"), output=out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("report="))
+    assert folders == ["report=influence", "report=passed_bills", "report=top_sponsors"]
+    records = [json.loads(r.record) for r in written.where("report = 'influence'").collect()]
+    assert records and all("climate_committees" in r and "district" in r for r in records)
+    assert any(r["climate_committees"] is None or isinstance(r["climate_committees"], list) for r in records)
+    assert written.count() == jobs.export_reports_json(spark, landing("odd")).count()
