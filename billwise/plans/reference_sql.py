@@ -580,6 +580,74 @@ SELECT bill_number,
 FROM report"""
 
 
+# Browser URI-component encoding: DuckDB's url_encode also escapes ! * ' ( ), which stay plain.
+_URI_ENCODE = (
+    "replace(replace(replace(replace(replace(url_encode({x}), '%21', '!'), '%2A', '*'), '%27', chr(39)), "
+    "'%28', '('), '%29', ')')"
+)
+
+
+def _na(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR CAST({col} AS VARCHAR) = '' THEN 'N/A' ELSE CAST({col} AS VARCHAR) END"
+
+
+def _links(email: str, address: str) -> str:
+    enc = _URI_ENCODE.format(x=address)
+    return (
+        f"CASE WHEN {email} IS NULL OR {email} = '' THEN 'N/A' ELSE 'mailto:' || {email} END AS email_link,\n"
+        f"       CASE WHEN {address} IS NULL OR {address} = '' THEN 'N/A' "
+        f"ELSE 'https://www.google.com/maps?q=' || {enc} END AS map_link"
+    )
+
+
+CHAMPION_CARDS_SQL = f"""WITH report AS ({TOP_SPONSORS_REPORT_SQL})
+SELECT sponsor_name, {_na('party')} AS party, climate_bills_passed, {_na('district')} AS district,
+       {_na('chamber')} AS chamber, {_na('gender')} AS gender, {_na('birth_date')} AS birth_date,
+       {_na('district_voice')} AS district_voice,
+       {_links('email', 'district_address')}
+FROM report"""
+
+INFLUENCER_CARDS_SQL = f"""WITH report AS ({INFLUENCE_REPORT_SQL})
+SELECT member_name, climate_influence_score,
+       CASE WHEN climate_committees IS NULL OR len(climate_committees) = 0 THEN 'No committees listed'
+            ELSE array_to_string(climate_committees, '; ') END AS committees_text,
+       {_na('party')} AS party, {_na('district')} AS district, {_na('chamber')} AS chamber,
+       {_na('gender')} AS gender, {_na('birth_date')} AS birth_date, {_na('district_voice')} AS district_voice,
+       {_links('email', 'district_address')}
+FROM report"""
+
+READ_TOP_SPONSORS_SQL = f"""{TOP_SPONSORS_REPORT_SQL}
+ORDER BY climate_bills_passed DESC, sponsor_name ASC NULLS LAST, party ASC NULLS LAST,
+         district ASC NULLS LAST, email ASC NULLS LAST
+LIMIT 500"""
+
+READ_RECENT_BILLS_SQL = f"""{PASSED_BILLS_REPORT_SQL}
+ORDER BY last_action_date DESC NULLS LAST, bill_number ASC NULLS LAST
+LIMIT 1000"""
+
+READ_TOP_INFLUENCERS_SQL = f"""{INFLUENCE_REPORT_SQL}
+ORDER BY climate_influence_score DESC, member_name ASC NULLS LAST, district ASC NULLS LAST, email ASC NULLS LAST
+LIMIT 10"""
+
+READ_TABLE_ORDERED_SQL = f"""WITH {_SRC_LEGISLATORS_CTE}
+SELECT * FROM src_legislators
+ORDER BY current_chamber ASC NULLS LAST, name ASC NULLS LAST, id ASC NULLS LAST
+LIMIT 1000"""
+
+# Sort columns of each ordered read, as (column, descending).
+READ_ORDERS = {
+    "read_top_sponsors": [
+        ("climate_bills_passed", True), ("sponsor_name", False), ("party", False), ("district", False), ("email", False)
+    ],
+    "read_recent_bills": [("last_action_date", True), ("bill_number", False)],
+    "read_top_influencers": [
+        ("climate_influence_score", True), ("member_name", False), ("district", False), ("email", False)
+    ],
+    "read_table_ordered": [("current_chamber", False), ("name", False), ("id", False)],
+}
+
+
+
 def all_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result."""
     return {
@@ -627,4 +695,10 @@ def all_queries() -> dict[str, str]:
         "lookup_failure_rates_daily": FAILURE_RATES_SQL,
         "export_request_log": REQUEST_LOG_SQL,
         "bill_cards": BILL_CARDS_SQL,
+        "champion_cards": CHAMPION_CARDS_SQL,
+        "influencer_cards": INFLUENCER_CARDS_SQL,
+        "read_top_sponsors": READ_TOP_SPONSORS_SQL,
+        "read_recent_bills": READ_RECENT_BILLS_SQL,
+        "read_top_influencers": READ_TOP_INFLUENCERS_SQL,
+        "read_table_ordered": READ_TABLE_ORDERED_SQL,
     }
