@@ -41,10 +41,11 @@ def _distinct_requests(rows: DataFrame) -> DataFrame:
     """One row per (service, request id).
 
     Copies of a request are identical, so callers first reduce each row to its
-    few derived columns and only then de-duplicate: the shuffle carries those
+    few derived columns (which are then identical too) and only then
+    de-duplicate with a hash-based distinct: the shuffle carries those
     columns, never the response bodies.
     """
-    return rows.dropDuplicates(["service", "request_id"])
+    return rows.distinct()
 
 
 def quarantine_bad_responses(land: Landing) -> DataFrame:

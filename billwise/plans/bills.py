@@ -59,7 +59,10 @@ def src_bills(entries: DataFrame, row_filter: Column | None = None) -> DataFrame
     if row_filter is not None:
         rows = rows.where(row_filter)
     rows = rows.join(latest_snapshots(entries), ["requested_session", "snapshot_id"], "left_semi")
-    rows = rows.dropDuplicates(["snapshot_id", "entry_key"])
+    # Landed copies share (snapshot_id, entry_key) and are identical in every column, so a
+    # distinct over the kept columns removes them; it plans as a hash aggregate with
+    # map-side de-duplication.
+    rows = rows.select("snapshot_id", "entry_key", *SRC_BILL_COLUMNS).distinct()
     return rows.select(
         *[
             status_as_int("status").alias("status") if c == "status" else F.col(c)
@@ -119,9 +122,10 @@ def passed_topic_bills_all_sessions(
     )
 
 
-def _bill_entry_rows(entries: DataFrame) -> DataFrame:
-    """Bill entries of every snapshot, a row landed twice counted once."""
-    return entries.where(F.col("bill_id").isNotNull()).dropDuplicates(["snapshot_id", "entry_key"])
+def _bill_entry_rows(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bill entries of every snapshot, a row landed twice counted once (copies are identical)."""
+    keep = ["snapshot_id", "entry_key", *[c for c in columns if c not in ("snapshot_id", "entry_key")]]
+    return entries.where(F.col("bill_id").isNotNull()).select(*keep).distinct()
 
 
 def bill_status_history(entries: DataFrame) -> DataFrame:
@@ -185,7 +189,9 @@ def session_catalog(entries: DataFrame) -> DataFrame:
 
 def bill_entry_quality_report(entries: DataFrame) -> DataFrame:
     """Per session: entry counts with nulls, unreadable statuses, bad dates and padded titles."""
-    rows = _bill_entry_rows(entries)
+    rows = _bill_entry_rows(
+        entries, ["requested_session", "bill_id", "title", "description", "status", "last_action_date"]
+    )
     title = F.col("title")
     padded = title.isNotNull() & (title.startswith(" ") | title.endswith(" "))
     return rows.groupBy("requested_session").agg(

@@ -206,7 +206,7 @@ def sponsor_entry_rejects(responses: DataFrame) -> DataFrame:
         "reason",
     )
     # Landed copies of a response give identical rejects; only these small rows are shuffled.
-    return rejects.dropDuplicates(["request_id", "result_index", "entry_index"])
+    return rejects.distinct()
 
 
 def sponsor_counts(sponsorships: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
