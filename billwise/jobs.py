@@ -299,6 +299,14 @@ def members_missing_from_roster(spark: SparkSession, landing: str) -> DataFrame:
     return committees.members_missing_from_roster(flat, land.roster)
 
 
+def champion_committee_overlap(spark: SparkSession, landing: str) -> DataFrame:
+    """Topic sponsorships and allow-listed committee seats per person id, default jurisdiction."""
+    land = _land(spark, landing)
+    staged = sponsors.stage_bill_sponsors(land.bill_entries, land.sponsor_responses)
+    flat = committees.flatten_all_committee_memberships(land.committee_pages)
+    return committees.champion_committee_overlap(staged, flat, land.committee_allowlist)
+
+
 def resume_committee_walk(spark: SparkSession, landing: str) -> DataFrame:
     """Where each committee page walk stands and which page comes next."""
     return committees.resume_committee_walk(_land(spark, landing).committee_pages)

@@ -144,3 +144,49 @@ def resume_committee_walk(pages: DataFrame) -> DataFrame:
     joined = summary.join(end_marker, [*SCOPE, "next_page"], "left")
     status = F.when(F.coalesce(F.col("_end"), F.lit(False)), F.lit("complete")).otherwise(F.lit("incomplete"))
     return joined.select(*SCOPE, "pages_counted", "next_page", status.alias("status"))
+
+
+def champion_committee_overlap(
+    staged_sponsors: DataFrame,
+    memberships: DataFrame,
+    allowlist: DataFrame,
+    jurisdiction: str = config.DEFAULT_STATE,
+    topic: str = config.DEFAULT_TOPIC,
+) -> DataFrame:
+    """Per person id: sponsorships of the staged topic bills next to allow-listed committee seats.
+
+    The top-sponsor and influence reports join people by exact name; this
+    joins by person id instead, so a sponsor spelled differently in the
+    sponsor and committee services still meets their committee seats. People
+    who only sponsor or only sit on committees appear with zeros on the other
+    side. Both sides are aggregated per person before the join, so the join
+    sees one row per person on each side.
+    """
+    sponsored = (
+        staged_sponsors.where(F.col("ocd_person_id").isNotNull())
+        .groupBy("ocd_person_id")
+        .agg(
+            F.count(F.lit(1)).alias("topic_sponsorships"),
+            F.count_distinct("bill_number").alias("topic_bills"),
+            F.min("sponsor_name").alias("_sponsor_name"),
+        )
+    )
+    seats = (
+        allowlisted(memberships.where(F.col("jurisdiction") == F.lit(jurisdiction)), allowlist, topic)
+        .where(F.col("member_id").isNotNull())
+        .groupBy("member_id")
+        .agg(
+            F.count(F.lit(1)).alias("topic_memberships"),
+            F.sort_array(F.collect_set("committee_name")).alias("topic_committees"),
+            F.min("member_name").alias("_member_name"),
+        )
+    )
+    joined = sponsored.join(seats, sponsored.ocd_person_id == seats.member_id, "full_outer")
+    return joined.select(
+        F.coalesce("ocd_person_id", "member_id").alias("ocd_person_id"),
+        F.coalesce("_sponsor_name", "_member_name").alias("name"),
+        F.coalesce("topic_sponsorships", F.lit(0)).cast("bigint").alias("topic_sponsorships"),
+        F.coalesce("topic_bills", F.lit(0)).cast("bigint").alias("topic_bills"),
+        F.coalesce("topic_memberships", F.lit(0)).cast("bigint").alias("topic_memberships"),
+        F.coalesce("topic_committees", F.array().cast("array<string>")).alias("topic_committees"),
+    )

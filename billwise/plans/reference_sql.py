@@ -648,6 +648,28 @@ READ_ORDERS = {
 
 
 
+CHAMPION_COMMITTEE_OVERLAP_SQL = f"""WITH {_STAGED_SPONSORS_CTE}, {_PAGE_WALK_CTE},
+sponsored AS (
+  SELECT ocd_person_id, count(*) AS topic_sponsorships, count(DISTINCT bill_number) AS topic_bills,
+         min(sponsor_name) AS sponsor_name
+  FROM staged_sponsors WHERE ocd_person_id IS NOT NULL GROUP BY ocd_person_id
+),
+seats AS (
+  SELECT member_id, count(*) AS topic_memberships, list_sort(list(DISTINCT committee_name)) AS topic_committees,
+         min(member_name) AS member_name
+  FROM memberships m
+  WHERE m.jurisdiction = 'CA' AND m.member_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM committee_allowlist a WHERE a.topic = 'climate'
+                AND a.chamber = m.chamber AND a.committee_name = m.committee_name)
+  GROUP BY member_id
+)
+SELECT coalesce(s.ocd_person_id, c.member_id) AS ocd_person_id, coalesce(s.sponsor_name, c.member_name) AS name,
+       coalesce(s.topic_sponsorships, 0) AS topic_sponsorships, coalesce(s.topic_bills, 0) AS topic_bills,
+       coalesce(c.topic_memberships, 0) AS topic_memberships,
+       coalesce(c.topic_committees, CAST([] AS VARCHAR[])) AS topic_committees
+FROM sponsored s FULL OUTER JOIN seats c ON s.ocd_person_id = c.member_id"""
+
+
 def all_queries() -> dict[str, str]:
     """Job name -> DuckDB SQL stating its result."""
     return {
@@ -701,4 +723,5 @@ def all_queries() -> dict[str, str]:
         "read_recent_bills": READ_RECENT_BILLS_SQL,
         "read_top_influencers": READ_TOP_INFLUENCERS_SQL,
         "read_table_ordered": READ_TABLE_ORDERED_SQL,
+        "champion_committee_overlap": CHAMPION_COMMITTEE_OVERLAP_SQL,
     }
