@@ -105,7 +105,12 @@ def report_passed_bills(spark: SparkSession, landing: str) -> DataFrame:
     """Staged passed topic bills with their summaries."""
     land = _land(spark, landing)
     staged = bills.stage_passed_topic_bills(land.bill_entries)
-    return reports.report_passed_bills(staged, summaries.stage_bill_summaries_from(staged, land.summary_searches))
+    # The left join keeps only staged bill numbers, so the state's first hits can be joined
+    # directly; the staged bills are then computed once.
+    state_hits = summaries.first_summary_hits_all(
+        land.summary_searches.where(F.col("state_code") == F.lit(config.DEFAULT_STATE))
+    ).select(F.col("search_text").alias("bill_number"), "ai_summary")
+    return reports.report_passed_bills(staged, state_hits)
 
 
 def report_influence_scores(spark: SparkSession, landing: str) -> DataFrame:
@@ -459,7 +464,8 @@ def approx_heavy_sponsors(spark: SparkSession, landing: str) -> DataFrame:
 
 def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
     """Pairs of bills in one session with near-identical descriptions."""
-    return similarity.similar_descriptions(build_src_bills(spark, landing))
+    src = bills.src_bills(_land(spark, landing).bill_entries, columns=["requested_session", "bill_id", "description"])
+    return similarity.similar_descriptions(src)
 
 
 # Learning and identity resolution

@@ -14,7 +14,7 @@ over three columns (one row per session) that the planner broadcasts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,15 +46,25 @@ def latest_snapshots(entries: DataFrame) -> DataFrame:
     )
 
 
-def src_bills(entries: DataFrame, row_filter: Column | None = None) -> DataFrame:
+def src_bills(
+    entries: DataFrame,
+    row_filter: Column | None = None,
+    columns: Sequence[str] = SRC_BILL_COLUMNS,
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """The source bill table: the latest snapshot of each session, bill entries only.
 
     A row landed twice counts once; the session entry, the session metadata
     and the landing columns are dropped; ``status`` becomes an integer.
     ``row_filter`` (over the landed columns, status as text) is applied before
     de-duplication, which is exact because copies are identical and keeps the
-    shuffle to the rows a caller wants.
+    shuffle to the rows a caller wants. ``columns`` (in source-table order)
+    limits the output, and with it the columns the de-duplication shuffles,
+    to what a caller needs. ``derived`` adds named per-row expressions over
+    the landed columns, computed before de-duplication (exact, as copies are
+    identical), so a caller can shuffle a flag instead of a long text.
     """
+    columns = [c for c in SRC_BILL_COLUMNS if c in set(columns)]
     rows = entries.where(F.col("bill_id").isNotNull())
     if row_filter is not None:
         rows = rows.where(row_filter)
@@ -62,12 +72,10 @@ def src_bills(entries: DataFrame, row_filter: Column | None = None) -> DataFrame
     # Landed copies share (snapshot_id, entry_key) and are identical in every column, so a
     # distinct over the kept columns removes them; it plans as a hash aggregate with
     # map-side de-duplication.
-    rows = rows.select("snapshot_id", "entry_key", *SRC_BILL_COLUMNS).distinct()
+    derived = dict(derived or {})
+    rows = rows.select("snapshot_id", "entry_key", *columns, *[e.alias(n) for n, e in derived.items()]).distinct()
     return rows.select(
-        *[
-            status_as_int("status").alias("status") if c == "status" else F.col(c)
-            for c in SRC_BILL_COLUMNS
-        ]
+        *[status_as_int("status").alias("status") if c == "status" else F.col(c) for c in columns], *derived
     )
 
 
@@ -81,6 +89,7 @@ def topic_bills(
     keywords: Sequence[str] = config.CLIMATE_KEYWORDS,
     session: int | None = None,
     passed_only: bool = True,
+    columns: Sequence[str] = SRC_BILL_COLUMNS,
 ) -> DataFrame:
     """Source bills whose title or description contains a keyword, case-sensitively.
 
@@ -92,7 +101,7 @@ def topic_bills(
         cond = cond & _passed_text()
     if session is not None:
         entries = entries.where(F.col("requested_session") == F.lit(session))
-    return src_bills(entries, row_filter=cond)
+    return src_bills(entries, row_filter=cond, columns=columns)
 
 
 def stage_passed_topic_bills(
@@ -102,7 +111,8 @@ def stage_passed_topic_bills(
     keywords: Sequence[str] = config.CLIMATE_KEYWORDS,
 ) -> DataFrame:
     """Passed bills of one session that mention a topic keyword, as the staging table."""
-    bills = topic_bills(entries, keywords, session=session, passed_only=True)
+    needed = ["requested_session", "number", "title", "status", "last_action", "last_action_date"]
+    bills = topic_bills(entries, keywords, session=session, passed_only=True, columns=needed)
     return bills.select(
         F.lit(state).alias("state"),
         F.col("number").alias("bill_number"),
@@ -117,9 +127,8 @@ def passed_topic_bills_all_sessions(
     entries: DataFrame, keywords: Sequence[str] = config.CLIMATE_KEYWORDS
 ) -> DataFrame:
     """Passed topic bills of every landed session."""
-    return topic_bills(entries, keywords, passed_only=True).select(
-        "requested_session", "bill_id", "number", "title", "last_action_date"
-    )
+    needed = ["requested_session", "bill_id", "number", "title", "last_action_date"]
+    return topic_bills(entries, keywords, passed_only=True, columns=needed).select(*needed)
 
 
 def _bill_entry_rows(entries: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -207,7 +216,9 @@ def bill_entry_quality_report(entries: DataFrame) -> DataFrame:
 
 def monthly_passed_bills(entries: DataFrame) -> DataFrame:
     """Passed bills per session by month of their last action (null month for bad dates)."""
-    passed = src_bills(entries, row_filter=_passed_text())
+    passed = src_bills(
+        entries, row_filter=_passed_text(), columns=["requested_session", "bill_id", "last_action_date"]
+    )
     month = F.when(is_calendar_date("last_action_date"), F.substring("last_action_date", 1, 7))
     return (
         passed.withColumn("month", month)
@@ -218,7 +229,7 @@ def monthly_passed_bills(entries: DataFrame) -> DataFrame:
 
 def session_pass_rates(entries: DataFrame) -> DataFrame:
     """Share of bills that passed in each session's latest bill list."""
-    bills = src_bills(entries)
+    bills = src_bills(entries, columns=["requested_session", "bill_id", "status"])
     return (
         bills.groupBy("requested_session")
         .agg(

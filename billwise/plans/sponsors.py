@@ -313,7 +313,7 @@ def introduced_topic_champions(
     k: int = config.TOP_K,
 ) -> DataFrame:
     """Top sponsors of the session's topic bills whatever their status."""
-    bills = topic_bills(entries, keywords, session=session, passed_only=False)
+    bills = topic_bills(entries, keywords, session=session, passed_only=False, columns=["number"])
     staged = bills.select(F.col("number").alias("bill_number"))
     sponsors = stage_bill_sponsors_from(staged, responses, state, sponsor_session)
     return top_sponsor_groups(sponsors, k).select(
