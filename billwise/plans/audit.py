@@ -19,7 +19,6 @@ from billwise.sources.responses import (
     parse_body,
     reject_reason,
     request_ok,
-    spread_for_parsing,
 )
 
 RESPONSE_COLUMNS = ("request_id", "fetched_at", "http_status", "body")
@@ -58,8 +57,7 @@ def quarantine_bad_responses(land: Landing) -> DataFrame:
     parts = []
     for service, table in config.RESPONSE_TABLES.items():
         field, typ = SERVICE_LISTS[service]
-        landed = spread_for_parsing(land.table(table).select(*RESPONSE_COLUMNS))
-        parsed = parse_body(landed, field, typ, list_col="items")
+        parsed = parse_body(land.table(table).select(*RESPONSE_COLUMNS), field, typ, list_col="items")
         parts.append(
             parsed.select(
                 F.lit(service).alias("service"),
