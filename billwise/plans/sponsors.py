@@ -355,13 +355,16 @@ def pending_sponsor_lookups(
 
 
 def plan_sponsor_batches(staged: DataFrame, batch_size: int = config.SPONSOR_BATCH_SIZE,
-                         buckets: int = 64) -> DataFrame:
+                         buckets: int | None = None) -> DataFrame:
     """Split the staged keys into batches of at most ``batch_size`` keys.
 
-    Keys are hashed into ``buckets``; inside a bucket they are numbered and
-    cut into runs of ``batch_size``. No global ordering or single-task window
-    is needed, and each bucket ends in at most one short batch.
+    Keys are hashed into ``buckets`` (default: the cluster's parallelism, at
+    least 64); inside a bucket they are numbered and cut into runs of
+    ``batch_size``. No global ordering or single-task window is needed, and
+    each bucket ends in at most one short batch.
     """
+    if buckets is None:
+        buckets = max(64, staged.sparkSession.sparkContext.defaultParallelism)
     requestable = staged_sponsor_keys(staged).where(F.col("key").isNotNull())
     keys = requestable.withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     rn = F.row_number().over(Window.partitionBy("_bucket").orderBy("key")) - 1
