@@ -25,8 +25,8 @@ def sql_string(value: str) -> str:
 
 
 def sql_name(name: str) -> str:
-    """``name`` as a quoted Spark SQL column reference."""
-    return "`" + name.replace("`", "``") + "`"
+    """``name`` as a quoted Spark SQL column reference; dots select nested fields, as in ``F.col``."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def strip_spaces(c: Column | str) -> Column:
@@ -46,6 +46,11 @@ def status_as_int(c: Column | str) -> Column:
     whole number that fits an int. Empty, non-numeric or null text gives
     null, so ``'4'``, ``'4.0'`` and ``' 4 '`` all give 4.
     """
+    if isinstance(c, str):
+        # One SQL expression: building it costs a single call however often it is used.
+        text = f"regexp_replace({sql_name(c)}, '^\\\\s+|\\\\s+$', '')"
+        number = f"CASE WHEN {text} RLIKE {sql_string(_NUMBER_PATTERN)} THEN try_cast({text} AS DOUBLE) END"
+        return F.expr(f"CASE WHEN {number} = floor({number}) THEN try_cast({number} AS INT) END")
     text = trim_white_space(c)
     number = F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double"))
     whole = number.isNotNull() & (number == F.floor(number))
