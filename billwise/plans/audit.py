@@ -15,7 +15,6 @@ from billwise.functions import iso_utc_text, utc_day
 from billwise.sources.landing import Landing
 from billwise.sources.responses import (
     SERVICE_LISTS,
-    json_parses,
     parse_body,
     reject_reason,
     request_ok,
@@ -128,7 +127,6 @@ def export_request_log(land: Landing) -> DataFrame:
 __all__ = [
     "duplicate_landing_report",
     "export_request_log",
-    "json_parses",
     "lookup_failure_rates_daily",
     "quarantine_bad_responses",
     "tagged_responses",

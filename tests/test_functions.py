@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from urllib.parse import quote
 
-from pyspark.sql import functions as F
 
 from billwise.functions import (
     bill_label,
