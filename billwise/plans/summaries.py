@@ -57,9 +57,11 @@ def stage_bill_summaries_from(
     keys = staged.select(F.col("bill_number").alias("search_text")).where(
         F.col("search_text").isNotNull()
     ).distinct()
-    scoped = searches.where(F.col("state_code") == F.lit(state)).join(keys, "search_text", "left_semi")
-    hits = first_summary_hits_all(scoped)
-    return hits.select(F.col("search_text").alias("bill_number"), "ai_summary")
+    # The first hit is chosen per search text, so restricting to the staged numbers after
+    # the choice gives the same rows; the optimizer still pushes the semi-join below it.
+    hits = first_summary_hits_all(searches.where(F.col("state_code") == F.lit(state)))
+    staged_hits = hits.join(keys, "search_text", "left_semi")
+    return staged_hits.select(F.col("search_text").alias("bill_number"), "ai_summary")
 
 
 def summary_coverage_by_state(searches: DataFrame) -> DataFrame:
