@@ -142,13 +142,14 @@ def judged_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     A document fails outright with fewer than ten words or with more than a
     fifth of them in repeated runs. All others are kept where the rules make it
-    at least as likely good as bad. An empty table gives an empty result;
+    at least as likely good as bad; their trust comes from these others alone,
+    since a text that fails anyway would only teach the rules how failures look. An empty table gives an empty result;
     repeated rows are judged alike.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     votes = rule_votes()
     rows = staged(measured(docs, id_col, text_col).withColumns({"base_failed": failed, **votes}))
-    counted = rows.groupBy(*votes).agg(F.count(F.lit(1)).alias("n")).collect()
+    counted = rows.where(~F.col("base_failed")).groupBy(*votes).agg(F.count(F.lit(1)).alias("n")).collect()
     prior, added = fitted_log_odds({tuple(r[v] for v in votes): r["n"] for r in counted})
     evidence = F.lit(prior)
     for name, a in zip(votes, added):
