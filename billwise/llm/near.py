@@ -3,9 +3,9 @@
 Documents become sets of word shingles. Equal sets form one class, and only the
 class with the smallest id is searched for. Classes that agree in a band of
 their MinHash signature share a bucket. Members of a bucket are compared with a
-few pivots of it, not with each other: a round links what is similar to a
-pivot, and later rounds compare only members that are still apart with new
-pivots, until a round links nothing.
+few pivots of it, not with each other: the first round links what is similar to
+one of three pivots, and each later round compares members that are still apart
+with one new pivot, until a round links nothing.
 
 A comparison reads the signatures batch by batch and stops as soon as the
 chance that the pair is similar enough falls below a chosen miss probability.
@@ -186,7 +186,10 @@ def near_groups(
     texts = staged(docs.join(members, "id", "left_semi").dropDuplicates(["id"]))
     links, turn = None, 0
     while True:
-        ways = [F.min(F.struct(F.xxhash64("id", "key", F.lit(turn + k)).alias("at"), "id", "component")) for k in range(PIVOTS)]
+        turns = range(turn, turn + (1 if turn else PIVOTS))
+        # First the same few members everywhere, so that few pairs link most; then others in every bucket.
+        order = ["id", "key"] if turn else ["id"]
+        ways = [F.min(F.struct(F.xxhash64(*order, F.lit(k)).alias("at"), "id", "component")) for k in turns]
         if not turn:
             ways[0] = F.min(F.struct(F.lit(0).cast("long").alias("at"), "id", "component"))
         pivots = (
@@ -216,7 +219,7 @@ def near_groups(
             .join(components, "id", "left")
             .select("key", "id", F.coalesce("component", "id").alias("component"))
         )
-        turn += PIVOTS
+        turn = turns.stop
     named = classes.withColumnRenamed("id", "first")
     if links is not None:
         named = named.join(components.withColumnRenamed("id", "first"), "first", "left")
