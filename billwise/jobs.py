@@ -474,7 +474,7 @@ def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
 def learn_topic_classifier(spark: SparkSession, landing: str, topic: str = config.DEFAULT_TOPIC) -> DataFrame:
     """Train a text classifier for a topic on the keyword labels and score every source bill."""
     land = _land(spark, landing)
-    keywords = topics.keyword_lists(land.topic_keywords).get(topic, list(config.CLIMATE_KEYWORDS))
+    keywords = topics.keyword_lists(land.topic_keywords)[topic]
     labelled = classifier.labelled_bills(bills.src_bills(land.bill_entries), keywords)
     model = classifier.train_topic_model(labelled)
     return classifier.score_bills(model, labelled)

@@ -37,7 +37,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def bipartite_components(
-    edges: DataFrame, keys: Sequence[str], vertex: str, hub: str, max_iterations: int = 100
+    edges: DataFrame, keys: Sequence[str], vertex: str, hub: str
 ) -> DataFrame:
     """Component label (smallest vertex id) and size for every vertex of every graph.
 
@@ -48,7 +48,7 @@ def bipartite_components(
     e = edges.select(*keys, F.col(vertex).alias("v"), F.col(hub).alias("h")).distinct()
     e = _checkpointed(e)
     labels = _checkpointed(e.select(*keys, "v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_iterations):
+    while True:
         hub_min = e.join(labels, [*keys, "v"]).groupBy(*keys, "h").agg(F.min("label").alias("hl"))
         reach = e.join(hub_min, [*keys, "h"]).groupBy(*keys, "v").agg(F.min("hl").alias("nl"))
         updated = labels.join(reach, [*keys, "v"], "left").select(
@@ -192,5 +192,5 @@ def _pagerank_distributed(
         delta = nxt.groupBy(*keys).agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d")).agg(F.max("d")).first()[0]
         ranks = nxt.drop("_old")
         if delta is None or delta < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still move by {delta} after {max_iterations} iterations")

@@ -68,7 +68,8 @@ def src_bills(
     rows = entries.where(F.col("bill_id").isNotNull())
     if row_filter is not None:
         rows = rows.where(row_filter)
-    rows = rows.join(latest_snapshots(entries), ["requested_session", "snapshot_id"], "left_semi")
+    # One row per session, so a small table at any number of bills; sent to the bills, it spares their texts a shuffle.
+    rows = rows.join(F.broadcast(latest_snapshots(entries)), ["requested_session", "snapshot_id"], "left_semi")
     # Landed copies share (snapshot_id, entry_key) and are identical in every column, so a
     # distinct over the kept columns removes them; it plans as a hash aggregate with
     # map-side de-duplication.

@@ -19,7 +19,7 @@ from billwise import config
 from billwise.functions import strip_spaces
 from billwise.operators import latest_per_key, sort_columns, top_k, top_k_per_group
 from billwise.plans.bills import stage_passed_topic_bills, topic_bills
-from billwise.sources.responses import parse_sponsor_responses, request_ok, spread_for_parsing
+from billwise.sources.responses import parse_sponsor_responses, request_ok
 
 STAGED_SPONSOR_COLUMNS = (
     "bill_number",
@@ -70,7 +70,7 @@ def sponsor_results_for_keys(
     """
     usable = (
         parse_sponsor_responses(
-            spread_for_parsing(
+            (
                 responses.where(
                     (F.col("jurisdiction") == F.lit(jurisdiction)) & (F.col("session") == F.lit(session))
                 ).select("request_id", "fetched_at", "identifiers", "http_status", "body")
@@ -145,7 +145,7 @@ def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
     """
     results = (
         parse_sponsor_responses(
-            spread_for_parsing(
+            (
                 responses.select("jurisdiction", "session", "request_id", "fetched_at", "http_status", "body")
             )
         )
@@ -184,7 +184,7 @@ def sponsor_entry_rejects(responses: DataFrame) -> DataFrame:
     afterwards on the small reject rows rather than on the response bodies.
     """
     parsed = parse_sponsor_responses(
-        spread_for_parsing(responses.select("request_id", "http_status", "body"))
+        (responses.select("request_id", "http_status", "body"))
     )
     results = parsed.select(
         "request_id", F.posexplode(F.when(F.col("usable"), F.col("results"))).alias("result_index", "result")
@@ -354,22 +354,22 @@ def pending_sponsor_lookups(
     )
 
 
-def plan_sponsor_batches(staged: DataFrame, batch_size: int = config.SPONSOR_BATCH_SIZE,
-                         buckets: int | None = None) -> DataFrame:
+def plan_sponsor_batches(
+    staged: DataFrame, batch_size: int = config.SPONSOR_BATCH_SIZE, buckets: int = 1024
+) -> DataFrame:
     """Split the staged keys into batches of at most ``batch_size`` keys.
 
-    Keys are hashed into ``buckets`` (default: the cluster's parallelism, at
-    least 64); inside a bucket they are numbered and cut into runs of
-    ``batch_size``. No global ordering or single-task window is needed, and
-    each bucket ends in at most one short batch.
+    Keys are numbered inside hash buckets, each bucket going on where the one
+    before it ends, and the numbers are cut into runs of ``batch_size``. Only the
+    last batch can be short, on any cluster, and only the bucket sizes, never the
+    keys, meet in one task.
     """
-    if buckets is None:
-        buckets = max(64, staged.sparkSession.sparkContext.defaultParallelism)
     requestable = staged_sponsor_keys(staged).where(F.col("key").isNotNull())
     keys = requestable.withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
-    rn = F.row_number().over(Window.partitionBy("_bucket").orderBy("key")) - 1
-    numbered = keys.withColumn("_slot", F.floor(rn / batch_size))
-    batches = numbered.groupBy("_bucket", "_slot").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    return batches.select(
-        (F.col("_slot") * F.lit(buckets) + F.col("_bucket")).cast("bigint").alias("batch_id"), "keys"
-    )
+    sizes = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("key")) - 1
+    numbered = keys.withColumn("_place", place).join(offsets, "_bucket")
+    batch_id = F.floor((F.col("_place") + F.col("_offset")) / batch_size).cast("bigint")
+    return numbered.groupBy(batch_id.alias("batch_id")).agg(F.sort_array(F.collect_list("key")).alias("keys"))

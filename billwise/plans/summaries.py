@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from billwise import config
 from billwise.functions import strip_spaces
 from billwise.operators import latest_per_key
-from billwise.sources.responses import OK_STATUS, parse_summary_searches, spread_for_parsing
+from billwise.sources.responses import OK_STATUS, parse_summary_searches
 
 
 def _hit_fields(searches: DataFrame) -> DataFrame:
     """Parsed searches reduced to what a key needs: answered flag and first hit."""
     cols = ["state_code", "search_text", "request_id", "fetched_at", "http_status", "body"]
-    parsed = parse_summary_searches(spread_for_parsing(searches.select(*cols)))
+    parsed = parse_summary_searches((searches.select(*cols)))
     hits = F.coalesce(F.size("bills"), F.lit(0))
     return parsed.select(
         "state_code",

@@ -2,7 +2,7 @@
 
 A table ``name`` under a store root is a folder of versions::
 
-    <root>/<name>/v<epoch millis>_<random>/part-*.parquet, _SUCCESS
+    <root>/<name>/v<number>_<label>_<random>/part-*.parquet, _SUCCESS
 
 A new version is written into its own fresh folder. Spark's output committer
 creates ``_SUCCESS`` only after every task has committed, so a version
@@ -80,22 +80,23 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def has_version(self, name: str, tag: str) -> bool:
-        """True when a complete version whose name starts with ``v<tag>_`` exists."""
-        return any(v.rsplit("/", 1)[-1].startswith(f"v{tag}_") for v in self.versions(name))
+    def has_version(self, name: str, label: str) -> bool:
+        """True when a complete version with this ``label`` exists."""
+        return any(v.rsplit("/", 1)[-1].split("_")[1] == label for v in self.versions(name))
 
     def replace(
-        self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), tag: str | None = None
+        self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), label: str = ""
     ) -> int:
         """Write ``df`` as the new version of ``name`` and return the rows written.
 
         The row count is read back from the written Parquet files, whose
-        footers hold it, so the data itself is not scanned again. ``tag`` names the version (it must sort after the
-        tags of earlier versions, e.g. a zero-padded batch id); by default the
-        current time in milliseconds is used.
+        footers hold it, so the data itself is not scanned again. Versions are
+        numbered on from the current one, whatever the clock says; ``label`` (without
+        underscores) lets a writer find its own version again.
         """
-        tag = tag if tag is not None else f"{int(time.time() * 1000):013d}"
-        version = f"v{tag}_{uuid.uuid4().hex[:8]}"
+        current = self.current(name)
+        number = int(current.rsplit("/", 1)[-1][1:].split("_")[0]) + 1 if current else 1
+        version = f"v{number:013d}_{label}_{uuid.uuid4().hex[:8]}"
         path = f"{self.table_dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:

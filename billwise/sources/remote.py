@@ -27,6 +27,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from itertools import count
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -94,7 +95,7 @@ def new_request_id() -> int:
 
 
 def _utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _call(transport: Transport, request: dict) -> tuple[int, str | None, str | None]:
@@ -195,7 +196,6 @@ def crawl_pages(
     transport: Transport,
     per_page: int = config.COMMITTEE_PAGE_SIZE,
     pacing: Pacing = Pacing(pause=config.COMMITTEE_PAGE_PAUSE_SECONDS),
-    max_pages: int = 10_000,
     tasks: int | None = None,
     clock=time.monotonic,
     sleep=time.sleep,
@@ -213,17 +213,16 @@ def crawl_pages(
         pacer = Pacer(pacing, clock, sleep, _slot())
         for pdf in frames:
             for row in _records(pdf):
-                out = []
-                for page in range(1, max_pages + 1):
+                for page in count(1):
                     pacer.wait()
                     request = {"service": "committees", **row, "page": page, "per_page": per_page}
                     status, body, error = _call(transport, request)
-                    out.append(
-                        (new_request_id(), row["jurisdiction"], row["chamber"], page, per_page, _utc_now(), status, body, error)
+                    landed = (new_request_id(), row["jurisdiction"], row["chamber"], page, per_page, _utc_now(), status, body, error)
+                    yield _with_timestamps(
+                        pd.DataFrame([landed], columns=[c.split()[0] for c in COMMITTEE_LANDING_SCHEMA.split(", ")])
                     )
                     if not _page_has_results(status, body):
                         break
-                yield _with_timestamps(pd.DataFrame(out, columns=[c.split()[0] for c in COMMITTEE_LANDING_SCHEMA.split(", ")]))
 
     ship_package(scopes.sparkSession)
     distinct = scopes.dropDuplicates(["jurisdiction", "chamber"])

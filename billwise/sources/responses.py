@@ -41,21 +41,6 @@ SERVICE_LISTS = {
 OK_STATUS = 200
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when a scan yields fewer partitions than cores.
-
-    Landed bodies are large JSON texts; a landing file with one row group
-    would otherwise be parsed by a single task. Large inputs already have
-    more partitions than cores and are left untouched (no extra shuffle).
-    Apply it to scans (with filters and projections) only: counting the
-    partitions of an adaptive plan that contains a shuffle runs that shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_body(
     df: DataFrame,
     list_field: str,

@@ -20,6 +20,7 @@ the exactly-once file sink.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _merge_into(store: TableStore, name: str, merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    """A foreachBatch function that merges each batch's state into stored table ``name``."""
+def _merge_into(store: TableStore, name: str, merge: Callable[[DataFrame, DataFrame], DataFrame], checkpoint: str):
+    """A foreachBatch function that merges each batch's state into stored table ``name``.
+
+    A batch is known by its number and its stream, which is the checkpoint
+    folder: a repeated batch is skipped, and a new stream starts anew.
+    """
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{batch_id:012d}"
-        if store.has_version(name, tag):
+        label = f"{stream}-{batch_id}"
+        if store.has_version(name, label):
             return
         merged = merge(store.read(name), batch) if store.exists(name) else batch
-        store.replace(name, merged, tag=tag)
+        store.replace(name, merged, label=label)
 
     return write
 
@@ -113,7 +119,7 @@ def latest_bill_status(
     entries = stream_table(spark, landing, "bill_entries")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(store, name, merge_latest_status)(latest_status_state(batch), batch_id)
+        _merge_into(store, name, merge_latest_status, checkpoint)(latest_status_state(batch), batch_id)
 
     _run(entries.writeStream.foreachBatch(write), checkpoint)
     return latest_status_table(store.read(name))
@@ -155,7 +161,7 @@ def newly_passed_bills(
     entries = stream_table(spark, landing, "bill_entries")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(store, name, merge_first_passed)(first_passed_state(batch), batch_id)
+        _merge_into(store, name, merge_first_passed, checkpoint)(first_passed_state(batch), batch_id)
 
     _run(entries.writeStream.foreachBatch(write), checkpoint)
     return first_passed_table(store.read(name))
@@ -164,7 +170,7 @@ def newly_passed_bills(
 # Hourly request outcomes
 
 
-def request_outcomes_stream(spark: SparkSession, landing: str, lateness: str) -> DataFrame:
+def request_outcomes_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Hourly requests and failures per service from the three response streams."""
     parts = []
     for service, table in config.RESPONSE_TABLES.items():
@@ -175,7 +181,7 @@ def request_outcomes_stream(spark: SparkSession, landing: str, lateness: str) ->
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    rows = rows.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(["service", "request_id"])
+    rows = rows.dropDuplicates(["service", "request_id"])
     return rows.groupBy("service", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if("failed").alias("failures")
     ).select("service", F.col("w.start").alias("window_start"), "requests", "failures")
@@ -193,14 +199,13 @@ def request_outcomes_hourly(
     landing: str,
     store: TableStore,
     checkpoint: str,
-    lateness: str = "800 days",
     name: str = "request_outcomes_hourly",
 ) -> DataFrame:
     """Run the hourly outcome stream in update mode; return the stored window counts."""
-    counts = request_outcomes_stream(spark, landing, lateness)
+    counts = request_outcomes_stream(spark, landing)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _merge_into(store, name, merge_window_counts)(batch, batch_id)
+        _merge_into(store, name, merge_window_counts, checkpoint)(batch, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     return store.read(name)
@@ -210,14 +215,13 @@ def request_outcomes_hourly(
 
 
 def dedupe_responses(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, lateness: str = "800 days"
+    spark: SparkSession, landing: str, output: str, checkpoint: str
 ) -> DataFrame:
     """Land sponsor responses with each request id once, through the exactly-once file sink.
 
-    Copies of a request share its fetch time, so de-duplication within the
-    watermark catches every copy while the watermark bounds the state.
+    However late a row is, it lands; the request ids seen so far are the state.
     """
     rows = stream_table(spark, landing, "sponsor_responses")
-    unique = rows.withWatermark("fetched_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
+    unique = rows.dropDuplicates(["request_id"])
     _run(unique.writeStream.format("parquet").option("path", output), checkpoint)
     return spark.read.parquet(output)

@@ -92,3 +92,26 @@ def test_plan_batches_cover_every_key_once(spark):
     assert sorted(keys) == sorted({f"AB{i}" for i in range(23)})
     assert all(1 <= len(b["keys"]) <= 5 for b in batches)
     assert len({b.batch_id for b in batches}) == len(batches) >= 5
+
+
+def test_only_the_last_batch_is_short(spark):
+    from billwise.plans.sponsors import plan_sponsor_batches
+
+    staged = spark.createDataFrame([(f"AB {i}",) for i in range(29)], "bill_number string")
+    batches = plan_sponsor_batches(staged).collect()
+    assert sorted(len(b["keys"]) for b in batches) == [4, 5, 5, 5, 5, 5]
+    assert sorted(b["batch_id"] for b in batches) == list(range(6))
+
+
+def test_fetch_times_do_not_follow_the_session_zone(spark):
+    import time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        scopes = spark.createDataFrame([("CA", "upper")], "jurisdiction string, chamber string")
+        rows = remote.crawl_pages(scopes, page_transport, pacing=remote.Pacing(None), tasks=1)
+        fetched = rows.selectExpr("unix_timestamp(fetched_at)").first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert abs(fetched - time.time()) < 600

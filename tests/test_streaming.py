@@ -72,3 +72,21 @@ def test_dedupe_stream_lands_each_request_once_across_restarts(spark, scratch_di
     got = landings.dedupe_responses(spark, folder, out, ck)
     want = Landing(spark, folder).sponsor_responses.dropDuplicates(["request_id"])
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_late_requests_land_and_a_new_checkpoint_loses_nothing(spark, scratch_dir):
+    # Invented responses: the second file holds a request fetched four years before the first.
+    def land(table, request, year):
+        row = spark.createDataFrame([(request, f"{year}-05-01 10:00:00")], "request_id long, fetched_at string")
+        shape = spark.read.parquet(landing("sf0.001") + f"/{table}.parquet").schema
+        made = row.select(*(F.col(f.name).cast(f.dataType) if f.name in row.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in shape))
+        made.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{table}.parquet")
+
+    store = TableStore(spark, f"{scratch_dir}/store")
+    for number, year in enumerate((2026, 2022)):
+        for table in ("sponsor_responses", "committee_pages", "summary_searches"):
+            land(table, number, year)
+        landed = landings.dedupe_responses(spark, scratch_dir, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+        assert landed.count() == number + 1
+        counts = landings.request_outcomes_hourly(spark, scratch_dir, store, f"{scratch_dir}/counts-{number}")
+        assert counts.agg(F.sum("requests")).first()[0] == 3 * (number + 1)
