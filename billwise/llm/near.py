@@ -5,7 +5,8 @@ class with the smallest id is searched for. Classes that agree in a band of
 their MinHash signature share a bucket. Members of a bucket are compared with a
 few pivots of it, not with each other: the first round links what is similar to
 one of three pivots, and each later round compares members that are still apart
-with one new pivot, until a round links nothing.
+with one new pivot, until a round links nothing. A pivot has met all of its
+bucket and leaves it, so later rounds handle ever fewer rows.
 
 A comparison reads the signatures batch by batch and stops as soon as the
 chance that the pair is similar enough falls below a chosen miss probability.
@@ -180,7 +181,7 @@ def near_groups(
     first = rows.join(classes, ["id", *PRINT], "left_semi").dropDuplicates(["id"])
     banded = first.select("id", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    labels = buckets = staged(banded.join(shared, "key", "left_semi").withColumn("component", F.col("id")))
+    buckets = staged(banded.join(shared, "key", "left_semi").withColumn("component", F.col("id")))
     members = buckets.select("id").distinct()
     signatures = staged(first.select("id", "signature").join(members, "id", "left_semi"))
     texts = staged(docs.join(members, "id", "left_semi").dropDuplicates(["id"]))
@@ -192,7 +193,7 @@ def near_groups(
         ways = [F.min(F.struct(F.xxhash64(*order, F.lit(k)).alias("at"), "id", "component")) for k in turns]
         if not turn:
             ways[0] = F.min(F.struct(F.lit(0).cast("long").alias("at"), "id", "component"))
-        pivots = (
+        pivots = staged(
             buckets.groupBy("key")
             .agg(F.array(*ways).alias("pivots"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low != high")
@@ -214,8 +215,12 @@ def near_groups(
             break
         links = found if links is None else links.union(found)
         components = staged(linked_components(links))
+        # A pivot has met its whole bucket and leaves it. Buckets without pivots are one component already.
+        met = pivots.groupBy("key").agg(F.collect_list("pivot.id").alias("met"))
         buckets = staged(
-            labels.select("key", "id")
+            buckets.join(met, "key")
+            .where(~F.array_contains("met", F.col("id")))
+            .select("key", "id")
             .join(components, "id", "left")
             .select("key", "id", F.coalesce("component", "id").alias("component"))
         )
