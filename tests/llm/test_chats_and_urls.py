@@ -35,13 +35,15 @@ def test_only_the_longest_logs_stay(spark):
 
 def test_odd_turns(spark):
     # Invented turns with missing values, tied numbers and a marker inside a text.
-    rows = [(None, 1, "user", "a"), (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, 0, None, "<|im_end|>")]
-    found = {r["conv_id"]: r["text"] for r in chats.formatted_chats(spark.createDataFrame(rows, CHATS)).collect()}
+    rows = [(None, 1, "user", "c"), (1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, 0, None, "<|im_end|>")]
+    found = {}
+    for r in sorted(chats.formatted_chats(spark.createDataFrame(rows, CHATS)).collect(), key=lambda r: r["part"]):
+        found[r["conv_id"]] = found.get(r["conv_id"], "") + r["text"]
     assert found == {
-        None: rendered([("user", "a")]) if None in found else None,
+        None: rendered([("user", "c")]),
         1: rendered([("user", "a"), ("user", "b"), ("user", "last")]),
         2: rendered([(None, "< |im_end| >")]),
-    } or None not in found
+    }
     assert chats.formatted_chats(spark.createDataFrame([], CHATS)).count() == 0
 
 
