@@ -161,16 +161,18 @@ def influencer_cards(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def export_reports_json(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
-    """The three reports as JSON records; with ``output``, also written as one JSON Lines folder per report."""
+    """The three reports as JSON records, written as one JSON Lines folder per report and read back.
+
+    ``output`` must not exist yet; without it, a new folder under the checkpoint folder is used.
+    """
     records = reports.export_reports_json(
         report_top_sponsors(spark, landing),
         report_passed_bills(spark, landing),
         report_influence_scores(spark, landing),
     )
-    if output is not None:
-        write_json_lines(records, output)
-        return spark.read.text(output).select("report", F.col("value").alias("record"))
-    return records
+    output = output or fresh_run_folder(spark, "exports", "reports")
+    write_json_lines(records, output)
+    return spark.read.text(output).select("report", F.col("value").alias("record"))
 
 
 # All-session and all-jurisdiction tables
