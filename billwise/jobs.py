@@ -1,9 +1,12 @@
 """Runnable jobs: each takes a Spark session and a landing folder.
 
 Every job reads the landing tables it needs from ``landing`` (a folder with
-one Parquet table per name) and returns a lazy DataFrame; nothing runs until
-the caller writes or collects it. Parameters default to the pipeline's
-defaults in ``billwise.config``.
+one Parquet table per name). Jobs that build a source, staging, report, history
+or quarantine table replace it in the store under ``store_root`` (by default
+under the session's warehouse folder), log its row count and return the stored
+rows. Refresh, stream, graph and learning jobs run as they are called too. All
+others return a lazy DataFrame. Parameters default to the pipeline's defaults
+in ``billwise.config``.
 """
 
 from __future__ import annotations
@@ -40,17 +43,22 @@ def _land(spark: SparkSession, landing: str) -> Landing:
     return Landing(spark, landing)
 
 
+def _store(spark: SparkSession, store_root: str | None) -> TableStore:
+    return TableStore(spark, store_root or default_store_root(spark))
+
+
 # Source tables
 
 
-def build_src_bills(spark: SparkSession, landing: str) -> DataFrame:
+def build_src_bills(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Source bill table: latest snapshot per session, bill entries only, status as integer."""
-    return bills.src_bills(_land(spark, landing).bill_entries)
+    return refresh.publish(_store(spark, store_root), "src_bills", bills.src_bills(_land(spark, landing).bill_entries))
 
 
-def build_src_legislators(spark: SparkSession, landing: str) -> DataFrame:
+def build_src_legislators(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Source legislator table: placeholders nulled, image URLs canonicalised."""
-    return roster.build_src_legislators(_land(spark, landing).roster)
+    table = roster.build_src_legislators(_land(spark, landing).roster)
+    return refresh.publish(_store(spark, store_root), "src_legislators", table)
 
 
 # Staging tables
@@ -62,15 +70,20 @@ def stage_passed_topic_bills(
     session: int = config.DEFAULT_SESSION,
     state: str = config.DEFAULT_STATE,
     keywords=config.CLIMATE_KEYWORDS,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Passed bills of one session that mention a topic keyword."""
-    return bills.stage_passed_topic_bills(_land(spark, landing).bill_entries, session, state, keywords)
+    table = bills.stage_passed_topic_bills(_land(spark, landing).bill_entries, session, state, keywords)
+    return refresh.publish(_store(spark, store_root), "stg_passed_bills", table)
 
 
-def stage_bill_sponsors(spark: SparkSession, landing: str) -> DataFrame:
-    """Sponsorships of the staged passed topic bills."""
-    land = _land(spark, landing)
-    return sponsors.stage_bill_sponsors(land.bill_entries, land.sponsor_responses)
+def stage_bill_sponsors(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Sponsorships of the staged passed topic bills; unusable responses and entries go to quarantine tables."""
+    land, store = _land(spark, landing), _store(spark, store_root)
+    staged = stage_passed_topic_bills(spark, landing, store_root=store_root)
+    refresh.quarantine_responses(land, store, "sponsors")
+    refresh.publish(store, "quarantine_sponsors_entries", refresh.sponsor_entry_quarantine(staged, land))
+    return refresh.publish(store, "stg_sponsors", sponsors.stage_bill_sponsors_from(staged, land.sponsor_responses))
 
 
 def stage_committee_members(
@@ -78,30 +91,36 @@ def stage_committee_members(
     landing: str,
     jurisdiction: str = config.DEFAULT_STATE,
     topic: str = config.DEFAULT_TOPIC,
+    store_root: str | None = None,
 ) -> DataFrame:
-    """Members of the allow-listed topic committees of one jurisdiction."""
-    land = _land(spark, landing)
-    return committees.stage_committee_members(land.committee_pages, land.committee_allowlist, jurisdiction, topic)
-
-
-def stage_bill_summaries(spark: SparkSession, landing: str) -> DataFrame:
-    """First-hit summaries of the staged passed topic bills."""
-    land = _land(spark, landing)
+    """Members of the allow-listed topic committees of one jurisdiction; what cannot be used goes to quarantine tables."""
+    land, store = _land(spark, landing), _store(spark, store_root)
+    refresh.quarantine_responses(land, store, "committees")
+    refresh.publish(store, "quarantine_committees_entries", refresh.member_quarantine(land, jurisdiction))
+    table = committees.stage_committee_members(land.committee_pages, land.committee_allowlist, jurisdiction, topic)
+    return refresh.publish(store, "stg_committee_members", table)
+
+
+def stage_bill_summaries(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """First-hit summaries of the staged passed topic bills; unusable responses go to a quarantine table."""
+    land, store = _land(spark, landing), _store(spark, store_root)
+    refresh.quarantine_responses(land, store, "summaries")
     staged = bills.stage_passed_topic_bills(land.bill_entries)
-    return summaries.stage_bill_summaries_from(staged, land.summary_searches)
+    return refresh.publish(store, "stg_summaries", summaries.stage_bill_summaries_from(staged, land.summary_searches))
 
 
 # Reports
 
 
-def report_top_sponsors(spark: SparkSession, landing: str) -> DataFrame:
+def report_top_sponsors(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Top ten sponsor groups of passed topic bills with roster profiles (flagship report)."""
     land = _land(spark, landing)
     staged = sponsors.stage_bill_sponsors(land.bill_entries, land.sponsor_responses)
-    return reports.report_top_sponsors(staged, roster.build_src_legislators(land.roster))
+    report = reports.report_top_sponsors(staged, roster.build_src_legislators(land.roster))
+    return refresh.publish(_store(spark, store_root), "report_top_sponsors", report)
 
 
-def report_passed_bills(spark: SparkSession, landing: str) -> DataFrame:
+def report_passed_bills(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Staged passed topic bills with their summaries."""
     land = _land(spark, landing)
     staged = bills.stage_passed_topic_bills(land.bill_entries)
@@ -110,29 +129,38 @@ def report_passed_bills(spark: SparkSession, landing: str) -> DataFrame:
     state_hits = summaries.first_summary_hits_all(
         land.summary_searches.where(F.col("state_code") == F.lit(config.DEFAULT_STATE))
     ).select(F.col("search_text").alias("bill_number"), "ai_summary")
-    return reports.report_passed_bills(staged, state_hits)
+    report = reports.report_passed_bills(staged, state_hits)
+    return refresh.publish(_store(spark, store_root), "report_passed_bills", report)
 
 
-def report_influence_scores(spark: SparkSession, landing: str) -> DataFrame:
+def report_influence_scores(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Members of allow-listed topic committees scored by membership count."""
     land = _land(spark, landing)
     members = committees.stage_committee_members(land.committee_pages, land.committee_allowlist)
-    return reports.report_influence_scores(members, roster.build_src_legislators(land.roster))
+    report = reports.report_influence_scores(members, roster.build_src_legislators(land.roster))
+    return refresh.publish(_store(spark, store_root), "report_influence_scores", report)
+
+
+def _served(spark: SparkSession, landing: str, build, store_root: str | None) -> DataFrame:
+    """The report that the named store holds; without a store or a report in it, a fresh one from ``landing``."""
+    if store_root and TableStore(spark, store_root).exists(build.__name__):
+        return TableStore(spark, store_root).read(build.__name__)
+    return build(spark, landing, store_root)
 
 
-def read_top_sponsors(spark: SparkSession, landing: str) -> DataFrame:
-    """Served top-sponsor report, by count, at most 500 rows."""
-    return reports.read_top_sponsors(report_top_sponsors(spark, landing))
+def read_top_sponsors(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Served top-sponsor report, by count, at most 500 rows. With ``store_root``, the stored report is read."""
+    return reports.read_top_sponsors(_served(spark, landing, report_top_sponsors, store_root))
 
 
-def read_recent_bills(spark: SparkSession, landing: str) -> DataFrame:
-    """Served passed-bill report, newest first, at most 1,000 rows."""
-    return reports.read_recent_bills(report_passed_bills(spark, landing))
+def read_recent_bills(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Served passed-bill report, newest first, at most 1,000 rows. With ``store_root``, the stored report is read."""
+    return reports.read_recent_bills(_served(spark, landing, report_passed_bills, store_root))
 
 
-def read_top_influencers(spark: SparkSession, landing: str) -> DataFrame:
-    """Served influence report, top ten members."""
-    return reports.read_top_influencers(report_influence_scores(spark, landing))
+def read_top_influencers(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Served influence report, top ten members. With ``store_root``, the stored report is read."""
+    return reports.read_top_influencers(_served(spark, landing, report_influence_scores, store_root))
 
 
 def read_table_ordered(
@@ -142,22 +170,22 @@ def read_table_ordered(
     limit: int | None = 1000,
 ) -> DataFrame:
     """Generic ordered, limited read, applied to the source legislator table."""
-    return read_ordered(build_src_legislators(spark, landing), order, limit)
+    return read_ordered(roster.build_src_legislators(_land(spark, landing).roster), order, limit)
 
 
-def bill_cards(spark: SparkSession, landing: str) -> DataFrame:
+def bill_cards(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Display fields of the passed-bill report."""
-    return reports.bill_cards(report_passed_bills(spark, landing))
+    return reports.bill_cards(_served(spark, landing, report_passed_bills, store_root))
 
 
-def champion_cards(spark: SparkSession, landing: str) -> DataFrame:
+def champion_cards(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Display fields of the top-sponsor report."""
-    return reports.champion_cards(report_top_sponsors(spark, landing))
+    return reports.champion_cards(_served(spark, landing, report_top_sponsors, store_root))
 
 
-def influencer_cards(spark: SparkSession, landing: str) -> DataFrame:
+def influencer_cards(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Display fields of the influence report."""
-    return reports.influencer_cards(report_influence_scores(spark, landing))
+    return reports.influencer_cards(_served(spark, landing, report_influence_scores, store_root))
 
 
 def export_reports_json(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
@@ -183,14 +211,19 @@ def passed_topic_bills_all_sessions(spark: SparkSession, landing: str) -> DataFr
     return bills.passed_topic_bills_all_sessions(_land(spark, landing).bill_entries)
 
 
-def merge_bill_master(spark: SparkSession, landing: str) -> DataFrame:
-    """Latest known version of every bill over all snapshots (merge state built in one batch)."""
-    return master.master_table(master.master_state(_land(spark, landing).bill_entries))
+def merge_bill_master(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Merge the landed bill entries into the bill master table: the latest known version of every bill.
+
+    Late and repeated snapshots change nothing. Without ``store_root`` a new master table is begun.
+    """
+    store = TableStore(spark, store_root or fresh_run_folder(spark, "tables", "bill_master"))
+    return refresh.upsert_bill_master(store, _land(spark, landing).bill_entries)
 
 
-def bill_status_history(spark: SparkSession, landing: str) -> DataFrame:
+def bill_status_history(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Validity intervals of each bill's status."""
-    return bills.bill_status_history(_land(spark, landing).bill_entries)
+    history = bills.bill_status_history(_land(spark, landing).bill_entries)
+    return refresh.publish(_store(spark, store_root), "bill_status_history", history)
 
 
 def session_catalog(spark: SparkSession, landing: str) -> DataFrame:
@@ -225,11 +258,16 @@ def keyword_hit_counts(spark: SparkSession, landing: str) -> DataFrame:
     return topics.keyword_hit_counts(land.bill_entries, topics.keyword_pairs(land.topic_keywords))
 
 
-def flatten_all_sponsorships(spark: SparkSession, landing: str) -> DataFrame:
-    """Sponsorships of every jurisdiction and session from the latest response per bill."""
+def _all_sponsorships(spark: SparkSession, landing: str) -> DataFrame:
     return sponsors.flatten_all_sponsorships(_land(spark, landing).sponsor_responses)
 
 
+def flatten_all_sponsorships(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Sponsorships of every jurisdiction and session from the latest response per bill."""
+    store = _store(spark, store_root)
+    return refresh.publish(store, "flatten_all_sponsorships", _all_sponsorships(spark, landing))
+
+
 def sponsor_entry_rejects(spark: SparkSession, landing: str) -> DataFrame:
     """Sponsorship entries lacking a person or a current role."""
     return sponsors.sponsor_entry_rejects(_land(spark, landing).sponsor_responses)
@@ -237,17 +275,17 @@ def sponsor_entry_rejects(spark: SparkSession, landing: str) -> DataFrame:
 
 def top_sponsors_per_session(spark: SparkSession, landing: str) -> DataFrame:
     """Top ten sponsor groups per jurisdiction and session."""
-    return sponsors.top_sponsors_per_session(flatten_all_sponsorships(spark, landing))
+    return sponsors.top_sponsors_per_session(_all_sponsorships(spark, landing))
 
 
 def sponsor_activity_by_person(spark: SparkSession, landing: str) -> DataFrame:
     """Activity of each sponsoring person by person id."""
-    return sponsors.sponsor_activity_by_person(flatten_all_sponsorships(spark, landing))
+    return sponsors.sponsor_activity_by_person(_all_sponsorships(spark, landing))
 
 
 def party_share_of_sponsorships(spark: SparkSession, landing: str) -> DataFrame:
     """Share of sponsorships per party within each jurisdiction and session."""
-    return sponsors.party_share_of_sponsorships(flatten_all_sponsorships(spark, landing))
+    return sponsors.party_share_of_sponsorships(_all_sponsorships(spark, landing))
 
 
 def sponsors_missing_from_roster(spark: SparkSession, landing: str) -> DataFrame:
@@ -351,7 +389,7 @@ def topic_tags_from_summaries(spark: SparkSession, landing: str) -> DataFrame:
 
 def roster_profile_completeness(spark: SparkSession, landing: str) -> DataFrame:
     """Profile field coverage of the roster per jurisdiction."""
-    return roster.roster_profile_completeness(build_src_legislators(spark, landing))
+    return roster.roster_profile_completeness(roster.build_src_legislators(_land(spark, landing).roster))
 
 
 def roster_namesakes(spark: SparkSession, landing: str) -> DataFrame:
@@ -362,9 +400,10 @@ def roster_namesakes(spark: SparkSession, landing: str) -> DataFrame:
 # Landing audits
 
 
-def quarantine_bad_responses(spark: SparkSession, landing: str) -> DataFrame:
+def quarantine_bad_responses(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Every unusable landed response with a reason."""
-    return audit.quarantine_bad_responses(_land(spark, landing))
+    rejects = audit.quarantine_bad_responses(_land(spark, landing))
+    return refresh.publish(_store(spark, store_root), "quarantine_responses", rejects)
 
 
 def lookup_failure_rates_daily(spark: SparkSession, landing: str) -> DataFrame:
@@ -382,11 +421,7 @@ def export_request_log(spark: SparkSession, landing: str) -> DataFrame:
     return audit.export_request_log(_land(spark, landing))
 
 
-# Refresh jobs that write stored tables
-
-
-def _store(spark: SparkSession, store_root: str | None) -> TableStore:
-    return TableStore(spark, store_root or default_store_root(spark))
+# Refresh jobs that write several stored tables
 
 
 def full_refresh(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
@@ -441,27 +476,27 @@ def stream_dedupe_responses(spark: SparkSession, landing: str) -> DataFrame:
 
 def cosponsor_components(spark: SparkSession, landing: str) -> DataFrame:
     """Connected components of the co-sponsorship graph per jurisdiction and session."""
-    return network.cosponsor_components(flatten_all_sponsorships(spark, landing))
+    return network.cosponsor_components(_all_sponsorships(spark, landing))
 
 
 def sponsor_network_rank(spark: SparkSession, landing: str) -> DataFrame:
     """PageRank of co-sponsor endorsements directed at primary sponsors."""
-    return network.sponsor_network_rank(flatten_all_sponsorships(spark, landing))
+    return network.sponsor_network_rank(_all_sponsorships(spark, landing))
 
 
 def approx_distinct_sponsors_per_session(spark: SparkSession, landing: str) -> DataFrame:
     """Estimated distinct sponsoring people per jurisdiction and session."""
-    return sketches.approx_distinct_sponsors(flatten_all_sponsorships(spark, landing))
+    return sketches.approx_distinct_sponsors(_all_sponsorships(spark, landing))
 
 
 def approx_sponsors_per_bill_quantiles(spark: SparkSession, landing: str) -> DataFrame:
     """Median, 90th and 99th percentile of sponsors per bill."""
-    return sketches.sponsors_per_bill_quantiles(flatten_all_sponsorships(spark, landing))
+    return sketches.sponsors_per_bill_quantiles(_all_sponsorships(spark, landing))
 
 
 def approx_heavy_sponsors(spark: SparkSession, landing: str) -> DataFrame:
     """People holding at least one percent of all sponsorships."""
-    return sketches.heavy_sponsors(flatten_all_sponsorships(spark, landing))
+    return sketches.heavy_sponsors(_all_sponsorships(spark, landing))
 
 
 def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:

@@ -7,11 +7,8 @@ session), so all graphs advance together in one set of joins per iteration.
   shared hubs (bills), by min-label propagation over person-hub edges. It
   never materialises person-person pairs, so a bill with many sponsors costs
   one edge per sponsor, not one per pair.
-* ``weighted_pagerank``: PageRank with dangling mass spread uniformly. Graphs
-  whose vertex count is within ``local_max_vertices`` are solved exactly in
-  one ``applyInPandas`` task per graph (a legislature-session graph has one
-  vertex per seat, so its size does not grow with the landed data); larger
-  graphs go through distributed power iteration with DataFrame joins.
+* ``endorsement_pagerank``: PageRank of endorsements between the people of a
+  hub. Rank flows from person to hub to person, so no pairs are made here either.
 
 Iterative loops cut their lineage with reliable ``checkpoint()`` into the
 session's checkpoint folder, so a lost executor recomputes at most one
@@ -22,12 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwise.session import ship_package
 from billwise.sinks.tables import checkpoint_root
 
 
@@ -71,126 +65,45 @@ def bipartite_components(
     )
 
 
-def _solve_pagerank(vertices: np.ndarray, src: np.ndarray, dst: np.ndarray, w: np.ndarray, d: float) -> np.ndarray:
-    """Exact PageRank of one graph by a dense linear solve."""
-    n = len(vertices)
-    index = {v: i for i, v in enumerate(vertices)}
-    si = np.array([index[s] for s in src], dtype=np.int64)
-    di = np.array([index[t] for t in dst], dtype=np.int64)
-    out_weight = np.zeros(n)
-    np.add.at(out_weight, si, w)
-    transition = np.zeros((n, n))
-    np.add.at(transition, (di, si), w / out_weight[si])
-    dangling = (out_weight == 0).astype(float)
-    system = np.eye(n) - d * transition - (d / n) * np.outer(np.ones(n), dangling)
-    rank = np.linalg.solve(system, np.full(n, (1.0 - d) / n))
-    return rank / rank.sum()
-
-
-def weighted_pagerank(
-    vertices: DataFrame,
-    edges: DataFrame,
-    keys: Sequence[str],
-    damping: float = 0.85,
-    local_max_vertices: int = 1000,
-    tolerance: float = 1e-12,
-    max_iterations: int = 500,
+def endorsement_pagerank(
+    links: DataFrame, keys: Sequence[str], vertex: str, hub: str, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
-    """PageRank per graph: r(v) = (1-d)/N + d * (sum r(u) w(u,v)/W(u) + D/N).
-
-    ``vertices``: (keys..., vertex); ``edges``: (keys..., src, dst, weight),
-    one row per distinct (src, dst) with its total weight. Returns
-    (keys..., vertex, rank); ranks sum to 1 per graph.
+    """PageRank per graph, where those who give at a hub endorse all others who receive there.
+
+    ``links``: (keys..., vertex, hub, gives, receives), one row per vertex and hub;
+    a null hub links nobody. With w(u, v) hubs where u gives and v receives, W(u)
+    their sum over v, N vertices and D the rank of those who endorse nobody:
+    r(v) = (1-d)/N + d * (sum r(u) w(u, v) / W(u) + D/N). Returns (keys..., vertex,
+    rank); ranks sum to 1 per graph.
+
+    What u gives at a hub goes whole to every receiver, so a receiver gets the sum
+    over the hub, less what it gave itself. Each round shrinks the error by
+    ``damping`` at least, so the loop ends; it stops once no graph's ranks move by
+    more than ``tolerance`` in total.
     """
     keys = list(keys)
-    sizes = vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    small = sizes.where(F.col("_n") <= local_max_vertices).select(*keys)
-    large = sizes.where(F.col("_n") > local_max_vertices).select(*keys)
-    local = _pagerank_local(
-        vertices.join(small, keys, "left_semi"), edges.join(small, keys, "left_semi"), keys, damping
-    )
-    if large.limit(1).count() == 0:
-        return local
-    distributed = _pagerank_distributed(
-        vertices.join(large, keys, "left_semi"),
-        edges.join(large, keys, "left_semi"),
-        keys,
-        damping,
-        tolerance,
-        max_iterations,
-    )
-    return local.unionByName(distributed)
-
-
-def _pagerank_local(vertices: DataFrame, edges: DataFrame, keys: list[str], damping: float) -> DataFrame:
-    rows = vertices.select(
-        *keys, F.col("vertex").alias("a"), F.lit(None).cast("string").alias("b"), F.lit(None).cast("double").alias("w")
-    ).unionByName(
-        edges.select(*keys, F.col("src").alias("a"), F.col("dst").alias("b"), F.col("weight").cast("double").alias("w"))
+    at_vertex, at_hub = [*keys, "v"], [*keys, "h"]
+    links = _checkpointed(links.select(*keys, F.col(vertex).alias("v"), F.col(hub).alias("h"), "gives", "receives"))
+    receivers = links.where("receives").groupBy(*at_hub).agg(F.count(F.lit(1)).alias("receivers"))
+    both = F.when(F.col("gives") & F.col("receives") & F.col("h").isNotNull(), 1).otherwise(0)
+    others = F.when(F.col("gives"), F.coalesce("receivers", F.lit(0))).otherwise(0) - both
+    vertices = links.join(receivers, at_hub, "left").groupBy(*at_vertex).agg(
+        F.sum(others).alias("weight"), F.sum(both).alias("own")
     )
-    out_schema = ", ".join([f"{k} string" for k in keys] + ["vertex string", "rank double"])
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_vertex = pdf["b"].isna()
-        verts = np.sort(pdf.loc[is_vertex, "a"].unique())
-        e = pdf.loc[~is_vertex]
-        rank = _solve_pagerank(verts, e["a"].to_numpy(), e["b"].to_numpy(), e["w"].to_numpy(), damping)
-        out = pd.DataFrame({"vertex": verts, "rank": rank})
-        for k in keys:
-            out.insert(len(out.columns) - 2, k, pdf[k].iloc[0])
-        return out[[*keys, "vertex", "rank"]]
-
-    ship_package(vertices.sparkSession)
-    cast_keys = [F.col(k).cast("string").alias(k) for k in keys]
-    return rows.select(*cast_keys, "a", "b", "w").groupBy(*keys).applyInPandas(solve, out_schema)
-
-
-def _pagerank_distributed(
-    vertices: DataFrame,
-    edges: DataFrame,
-    keys: list[str],
-    damping: float,
-    tolerance: float,
-    max_iterations: int,
-) -> DataFrame:
-    v = vertices.select(*keys, "vertex")
-    n = v.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    out_w = edges.groupBy(*keys, "src").agg(F.sum("weight").alias("W"))
-    norm = _checkpointed(
-        edges.join(out_w, [*keys, "src"]).select(*keys, "src", "dst", (F.col("weight") / F.col("W")).alias("p"))
-    )
-    has_out = out_w.select(*keys, F.col("src").alias("vertex"), F.lit(True).alias("has_out"))
-    ranks = _checkpointed(v.join(n, keys).select(*keys, "vertex", (1.0 / F.col("n")).alias("rank")))
-    for _ in range(max_iterations):
-        contrib = (
-            norm.join(ranks.withColumnRenamed("vertex", "src"), [*keys, "src"])
-            .groupBy(*keys, "dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-            .withColumnRenamed("dst", "vertex")
-        )
-        dangling = (
-            ranks.join(has_out, [*keys, "vertex"], "left")
-            .where(F.col("has_out").isNull())
-            .groupBy(*keys)
-            .agg(F.sum("rank").alias("D"))
-        )
-        nxt = (
-            ranks.join(contrib, [*keys, "vertex"], "left")
-            .join(n, keys)
-            .join(dangling, keys, "left")
-            .select(
-                *keys,
-                "vertex",
-                (
-                    (1.0 - damping) / F.col("n")
-                    + damping * (F.coalesce(F.col("c"), F.lit(0.0)) + F.coalesce(F.col("D"), F.lit(0.0)) / F.col("n"))
-                ).alias("rank"),
-                F.col("rank").alias("_old"),
-            )
-        )
-        nxt = _checkpointed(nxt)
-        delta = nxt.groupBy(*keys).agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d")).agg(F.max("d")).first()[0]
-        ranks = nxt.drop("_old")
-        if delta is None or delta < tolerance:
-            return ranks
-    raise RuntimeError(f"ranks still move by {delta} after {max_iterations} iterations")
+    # One row per graph: adaptive execution broadcasts it where it is small.
+    sizes = vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    ranks = _checkpointed(vertices.join(sizes, keys).withColumn("rank", 1 / F.col("n")))
+    share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
+    moved = None
+    while moved is None or moved > tolerance:
+        shares = ranks.select(*at_vertex, share.alias("share"))
+        pools = links.where("gives").join(shares, at_vertex).groupBy(*at_hub).agg(F.sum("share").alias("pool"))
+        received = links.where("receives").join(pools, at_hub).groupBy(*at_vertex).agg(F.sum("pool").alias("pool"))
+        got = F.coalesce("pool", F.lit(0.0)) - F.col("own") * share
+        flows = _checkpointed(ranks.join(received, at_vertex, "left").withColumn("got", got).drop("pool"))
+        totals = flows.groupBy(*keys).agg(F.sum("got").alias("total"))
+        rank = damping * F.col("got") + (1 - damping * F.col("total")) / F.col("n")
+        updated = flows.join(totals, keys).withColumn("step", F.abs(rank - F.col("rank"))).withColumn("rank", rank)
+        moved = updated.groupBy(*keys).agg(F.sum("step").alias("step")).agg(F.max("step")).first()[0] or 0.0
+        ranks = updated.drop("got", "total", "step")
+    return ranks.select(*keys, F.col("v").alias(vertex), "rank")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwise.functions import strip_spaces
-from billwise.operators.graph import bipartite_components, weighted_pagerank
+from billwise.operators.graph import bipartite_components, endorsement_pagerank
 
 GRAPH = ["jurisdiction", "session"]
 
@@ -21,24 +21,13 @@ def cosponsor_components(flat: DataFrame) -> DataFrame:
     return bipartite_components(edges, GRAPH, "ocd_person_id", "bill_key")
 
 
-def endorsement_edges(flat: DataFrame) -> DataFrame:
-    """Weighted edges u -> v: bills where u co-sponsors (non-primary) and v is a primary sponsor.
+def sponsor_network_rank(flat: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of co-sponsor endorsements directed at primary sponsors, per jurisdiction and session.
 
-    Each bill contributes at most one unit to an edge, whatever the number of
-    rows linking the two people to it.
+    Each bill counts once between two people, whatever the number of rows linking them to it.
     """
-    people = _people(flat)
-    per_bill = people.groupBy(*GRAPH, "bill_key", "ocd_person_id").agg(
-        F.max(F.col("is_primary").cast("int")).alias("is_p"), F.min(F.col("is_primary").cast("int")).alias("is_np")
+    links = _people(flat).groupBy(*GRAPH, "bill_key", "ocd_person_id").agg(
+        F.coalesce(F.bool_or(~F.col("is_primary")), F.lit(False)).alias("gives"),
+        F.coalesce(F.bool_or("is_primary"), F.lit(False)).alias("receives"),
     )
-    primaries = per_bill.where("is_p = 1").select(*GRAPH, "bill_key", F.col("ocd_person_id").alias("dst"))
-    cosponsors = per_bill.where("is_np = 0").select(*GRAPH, "bill_key", F.col("ocd_person_id").alias("src"))
-    pairs = cosponsors.join(primaries, [*GRAPH, "bill_key"]).where(F.col("src") != F.col("dst"))
-    return pairs.groupBy(*GRAPH, "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
-
-
-def sponsor_network_rank(flat: DataFrame, damping: float = 0.85, local_max_vertices: int = 1000) -> DataFrame:
-    """PageRank of co-sponsor endorsements directed at primary sponsors, per jurisdiction and session."""
-    vertices = _people(flat).select(*GRAPH, F.col("ocd_person_id").alias("vertex")).distinct()
-    ranks = weighted_pagerank(vertices, endorsement_edges(flat), GRAPH, damping, local_max_vertices)
-    return ranks.select(*GRAPH, F.col("vertex").alias("ocd_person_id"), "rank")
+    return endorsement_pagerank(links, GRAPH, "ocd_person_id", "bill_key", damping)

@@ -10,6 +10,7 @@ inputs (the staged bills feed three tables) are computed once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwise import config
 from billwise.plans import bills, committees, master, reports, roster, sponsors, summaries
@@ -24,6 +25,33 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 
+def publish(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Replace table ``name`` with ``df``, log its row count in ``row_counts`` and return the stored rows."""
+    stored, rows = store.replace_and_read(name, df)
+    store.log_rows(name, rows)
+    return stored
+
+
+def quarantine_responses(land: Landing, store: TableStore, service: str) -> None:
+    """Store the unusable responses of one service."""
+    publish(store, f"quarantine_{service}_responses", quarantine_bad_responses(land).where(F.col("service") == service))
+
+
+def sponsor_entry_quarantine(staged: DataFrame, land: Landing) -> DataFrame:
+    """Sponsorship entries of the staged bills that lack a person or a current role."""
+    return sponsors.sponsor_entry_rejects_for_keys(staged, land.sponsor_responses).selectExpr(
+        "'sponsors' AS service", "request_id", "bill_number AS detail", "reason"
+    )
+
+
+def member_quarantine(land: Landing, jurisdiction: str = config.DEFAULT_STATE) -> DataFrame:
+    """Committee memberships of one jurisdiction that cannot be used."""
+    pages = land.committee_pages.where(F.col("jurisdiction") == jurisdiction)
+    return committees.committee_memberships_rejects(pages).selectExpr(
+        "'committees' AS service", "request_id", "concat_ws('/', jurisdiction, chamber, page) AS detail", "reason"
+    )
+
+
 def full_refresh(land: Landing, store: TableStore) -> DataFrame:
     """Rebuild the nine source, staging and reporting tables; return rows written per table.
 
@@ -51,14 +79,7 @@ def full_refresh(land: Landing, store: TableStore) -> DataFrame:
     put("report_influence_scores", reports.report_influence_scores(stg_members, src_legislators))
 
     store.replace("quarantine_responses", quarantine_bad_responses(land))
-    entry_rejects = sponsors.sponsor_entry_rejects_for_keys(staged, land.sponsor_responses).selectExpr(
-        "'sponsors' AS service", "request_id", "bill_number AS detail", "reason"
-    )
-    scoped_pages = land.committee_pages.where(f"jurisdiction = '{config.DEFAULT_STATE}'")
-    page_rejects = committees.committee_memberships_rejects(scoped_pages).selectExpr(
-        "'committees' AS service", "request_id", "concat_ws('/', jurisdiction, chamber, page) AS detail", "reason"
-    )
-    store.replace("quarantine_entries", entry_rejects.unionByName(page_rejects))
+    store.replace("quarantine_entries", sponsor_entry_quarantine(staged, land).unionByName(member_quarantine(land)))
     return _counts(land.spark, counts)
 
 

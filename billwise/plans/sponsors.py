@@ -68,28 +68,19 @@ def sponsor_results_for_keys(
     response only the results whose identifier, spaces removed, equals the key
     are kept. Output: ``key``, ``request_id``, ``result`` (one row per result).
     """
-    usable = (
-        parse_sponsor_responses(
-            (
-                responses.where(
-                    (F.col("jurisdiction") == F.lit(jurisdiction)) & (F.col("session") == F.lit(session))
-                ).select("request_id", "fetched_at", "identifiers", "http_status", "body")
-            )
-        )
-        .select(
-            "request_id",
-            "fetched_at",
-            "results",
-            # Only usable responses request keys; exploding a null list yields no rows.
-            F.explode(F.when(F.col("usable"), F.array_distinct("identifiers"))).alias("key"),
-        )
-    )
-    asked = usable.join(keys, "key", "left_semi").select(
-        "key",
-        "request_id",
-        "fetched_at",
-        F.filter("results", lambda r: strip_spaces(r["identifier"]) == F.col("key")).alias("matches"),
+    scoped = responses.where((F.col("jurisdiction") == F.lit(jurisdiction)) & (F.col("session") == F.lit(session)))
+    parsed = parse_sponsor_responses(scoped.select("request_id", "fetched_at", "identifiers", "http_status", "body"))
+    # Each key gets its own results before the join, which then moves no other key's. A key
+    # without any stays: the latest response counts even if it found nothing.
+    own_results = F.transform(
+        F.array_distinct("identifiers"),
+        lambda key: F.struct(
+            key.alias("key"), F.filter("results", lambda r: strip_spaces(r["identifier"]) == key).alias("matches")
+        ),
     )
+    # Only usable responses request keys; exploding a null list yields no rows.
+    requested = parsed.select("request_id", "fetched_at", F.explode(F.when(F.col("usable"), own_results)).alias("asked"))
+    asked = requested.select("request_id", "fetched_at", "asked.*").join(keys, "key", "left_semi")
     latest = latest_per_key(asked, ["key"], ["fetched_at", "request_id"], ["request_id", "matches"])
     return latest.select("key", "request_id", F.explode("matches").alias("result"))
 

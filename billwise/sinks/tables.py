@@ -109,6 +109,12 @@ class TableStore:
         rows = self.replace(name, df)
         return self.read(name), rows
 
+    def log_rows(self, name: str, rows: int) -> None:
+        """Append the row count of the current version of ``name`` to the ``row_counts`` log."""
+        version = self.current(name).rsplit("/", 1)[-1]
+        log = self.spark.createDataFrame([(name, version, rows)], "table_name string, version string, row_count bigint")
+        log.coalesce(1).write.mode("append").parquet(self.table_dir("row_counts"))
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names.

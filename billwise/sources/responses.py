@@ -1,9 +1,13 @@
 """Parse landed service responses.
 
 Each landed response row holds the raw ``body`` text. The documented list is read
-with one typed ``from_json`` pass, and a cheap ``try_parse_json`` check tells
-whether the body is JSON at all. A broken body never fails the job: it
-becomes a reject with a reason instead.
+with one typed ``from_json`` pass, which also tells whether the body is whole. A
+broken body never fails the job: it becomes a reject with a reason instead.
+
+Spark's JSON readers stop at the end of the first value. So that text after it is
+noticed, a body is read as the first element of an array that ends with an empty
+object: a sound body gives two elements. A key that occurs twice in an object is
+allowed, and its last value counts.
 """
 
 from __future__ import annotations
@@ -56,22 +60,28 @@ def parse_body(
       or when the body does not parse.
     * ``usable``: status 200, the body parses and the documented list is present.
 
-    The typed list comes from one streaming ``from_json`` pass; ``json_ok`` is
-    only computed where a caller uses it.
+    The list comes from one pass over the body; ``json_ok`` takes another one, but
+    only where a caller uses it.
     """
-    parsed = F.from_json(F.col(body_col), f"{list_field} {list_type}")[list_field]
-    ok = json_parses(body_col)
+    items = F.when(F.size("_elements") == 2, F.col("_elements")[0][list_field])
     return (
-        df.withColumn("json_ok", ok)
-        .withColumn(list_col, F.when(F.col("json_ok"), parsed))
+        df.withColumn("_elements", _elements(F.col(body_col), f"struct<{list_field}:{list_type}>"))
+        .withColumn("json_ok", json_parses(body_col))
+        .withColumn(list_col, items)
         .withColumn("usable", (F.col(status_col) == OK_STATUS) & F.col(list_col).isNotNull())
+        .drop("_elements")
     )
 
 
+def _elements(body: Column, element_type: str) -> Column:
+    """``body`` and an empty object as an array; null when that is no JSON."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{element_type}>", {"allowSingleQuotes": "false"})
+
+
 def json_parses(body: Column | str) -> Column:
-    """True when the body text parses as JSON."""
+    """True when the body text is one JSON value with nothing after it."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b).isNotNull()
+    return F.coalesce(F.size(_elements(b, "string")) == 2, F.lit(False))
 
 
 def request_ok(status: Column | str = "http_status", body: Column | str = "body") -> Column:

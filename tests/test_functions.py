@@ -6,6 +6,7 @@ import datetime as dt
 from urllib.parse import quote
 
 
+from billwise.sources.responses import parse_sponsor_responses
 from billwise.functions import (
     bill_label,
     canonical_url,
@@ -99,3 +100,24 @@ def test_display_rules(spark):
     assert [tuple(r) for r in got] == [("AB1: Title", "N/A"), ("AB2", "N/A"), ("AB3", "x")]
     arrays = spark.createDataFrame([(["b", "a"],), ([],), (None,)], "a array<string>")
     assert [r[0] for r in arrays.select(list_or_default("a")).collect()] == ["b; a", "No committees listed", "No committees listed"]
+
+
+def test_response_bodies(spark):
+    """Bodies are made up for the test; each comes with whether it is JSON and whether it is usable."""
+    whole = '{"results": [{"id": "a"}]}'
+    bodies = {
+        whole: (True, True),
+        '{"results": [], "results": [{"id": "a"}]}': (True, True),
+        whole[:-1]: (False, False),
+        whole + " x": (False, False),
+        whole + ", {}": (False, False),
+        whole.replace('"', "'"): (False, False),
+        "": (False, False),
+        "<html></html>": (False, False),
+        '{"results": "none"}': (True, False),
+        "[]": (True, False),
+        None: (False, False),
+    }
+    rows = spark.createDataFrame([(200, b) for b in bodies], "http_status int, body string")
+    got = {r.body: (r.json_ok, r.usable) for r in parse_sponsor_responses(rows).collect()}
+    assert got == bodies

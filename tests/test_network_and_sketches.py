@@ -82,9 +82,9 @@ def power_iteration(vertices, edges, d=0.85, iters=2000):
     return {v: r[i] for v, i in idx.items()}
 
 
-@pytest.mark.parametrize("local_max", [3000, 0])
-def test_pagerank_matches_power_iteration(spark, local_max):
-    flat = flat_rows(spark, "sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pagerank_matches_power_iteration(spark, folder):
+    flat = flat_rows(spark, folder)
     rows = [r for r in flat.collect() if r.ocd_person_id is not None]
     graphs = defaultdict(lambda: (set(), Counter()))
     per_bill = defaultdict(lambda: defaultdict(set))
@@ -101,7 +101,7 @@ def test_pagerank_matches_power_iteration(spark, local_max):
                     if u != v:
                         graphs[g][1][(u, v)] += 1
     got = {(r.jurisdiction, r.session, r.ocd_person_id): r["rank"]
-           for r in network.sponsor_network_rank(flat, local_max_vertices=local_max).collect()}
+           for r in network.sponsor_network_rank(flat).collect()}
     for g, (verts, edges) in graphs.items():
         want = power_iteration(verts, edges)
         assert math.isclose(sum(got[(*g, v)] for v in verts), 1.0, rel_tol=1e-9)

@@ -107,3 +107,41 @@ def test_upsert_bill_master_incrementally(spark, scratch_dir):
     refresh.upsert_bill_master(store, halves[0])
     got = refresh.upsert_bill_master(store, halves[1])
     assert spark_rows(got) == spark_rows(jobs.merge_bill_master(spark, landing("sf0.01")))
+
+
+STORED = {
+    jobs.build_src_bills: "src_bills",
+    jobs.build_src_legislators: "src_legislators",
+    jobs.stage_passed_topic_bills: "stg_passed_bills",
+    jobs.stage_bill_sponsors: "stg_sponsors",
+    jobs.stage_committee_members: "stg_committee_members",
+    jobs.stage_bill_summaries: "stg_summaries",
+    jobs.report_top_sponsors: "report_top_sponsors",
+    jobs.report_passed_bills: "report_passed_bills",
+    jobs.report_influence_scores: "report_influence_scores",
+    jobs.bill_status_history: "bill_status_history",
+    jobs.flatten_all_sponsorships: "flatten_all_sponsorships",
+    jobs.quarantine_bad_responses: "quarantine_responses",
+}
+
+
+@pytest.mark.parametrize("job", STORED, ids=lambda j: j.__name__)
+def test_job_stores_what_it_returns_and_logs_the_count(spark, scratch_dir, job):
+    store = TableStore(spark, scratch_dir)
+    got = job(spark, landing("sf0.001"), store_root=scratch_dir)
+    stored = store.read(STORED[job])
+    assert stored.exceptAll(got).isEmpty() and got.exceptAll(stored).isEmpty()
+    counts = {r.table_name: r.row_count for r in spark.read.parquet(store.table_dir("row_counts")).collect()}
+    assert counts[STORED[job]] == got.count()
+
+
+def test_reads_serve_the_stored_report(spark, scratch_dir):
+    jobs.report_top_sponsors(spark, landing("sf0.001"), scratch_dir)
+    TableStore(spark, scratch_dir).replace("report_top_sponsors", jobs.report_top_sponsors(spark, landing("sf0.001")).limit(1))
+    assert jobs.read_top_sponsors(spark, landing("sf0.001"), scratch_dir).count() == 1
+
+
+def test_master_keeps_its_rows_when_entries_land_again(spark, scratch_dir):
+    first = jobs.merge_bill_master(spark, landing("sf0.001"), scratch_dir)
+    again = jobs.merge_bill_master(spark, landing("sf0.001"), scratch_dir)
+    assert again.exceptAll(first).isEmpty() and again.count() == first.count()
