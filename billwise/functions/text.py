@@ -57,6 +57,13 @@ def status_as_int(c: Column | str) -> Column:
     return F.when(whole, number.try_cast("int"))
 
 
+def is_whole_number(c: Column | str) -> Column:
+    """True when a landed text, trimmed, is a whole number of any size; false for null."""
+    text = trim_white_space(F.col(c) if isinstance(c, str) else c)
+    number = F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double"))
+    return F.coalesce(number % 1 == 0, F.lit(False))
+
+
 def is_calendar_date(c: Column | str) -> Column:
     """True when the text is a real calendar date written ``YYYY-MM-DD``.
 

@@ -439,36 +439,37 @@ def replace_table_atomically(spark: SparkSession, landing: str, store_root: str
     return refresh.replace_source_bills(_land(spark, landing), _store(spark, store_root))
 
 
-# Streaming jobs: each call runs a fresh stream over everything landed so far.
+# Streaming jobs: each call takes in everything landed so far. With ``folder``, where a stream keeps its
+# tables and checkpoint, it goes on where the last call with that folder ended; without, it begins anew.
 
 
-def _stream_store(spark: SparkSession, name: str) -> tuple[TableStore, str]:
-    return TableStore(spark, fresh_run_folder(spark, "tables", name)), fresh_run_folder(spark, "streams", name)
+def _stream_store(spark: SparkSession, name: str, folder: str | None) -> tuple[TableStore, str]:
+    folder = folder or fresh_run_folder(spark, "streams", name)
+    return TableStore(spark, f"{folder}/tables"), f"{folder}/checkpoint"
 
 
-def stream_latest_bill_status(spark: SparkSession, landing: str) -> DataFrame:
+def stream_latest_bill_status(spark: SparkSession, landing: str, folder: str | None = None) -> DataFrame:
     """Each bill's latest landed status, kept current as entries stream in."""
-    store, checkpoint = _stream_store(spark, "latest_bill_status")
+    store, checkpoint = _stream_store(spark, "latest_bill_status", folder)
     return landings.latest_bill_status(spark, landing, store, checkpoint)
 
 
-def stream_newly_passed_bills(spark: SparkSession, landing: str) -> DataFrame:
+def stream_newly_passed_bills(spark: SparkSession, landing: str, folder: str | None = None) -> DataFrame:
     """Each bill once, from its earliest passed entry in the stream."""
-    store, checkpoint = _stream_store(spark, "newly_passed_bills")
+    store, checkpoint = _stream_store(spark, "newly_passed_bills", folder)
     return landings.newly_passed_bills(spark, landing, store, checkpoint)
 
 
-def stream_request_outcomes_hourly(spark: SparkSession, landing: str) -> DataFrame:
+def stream_request_outcomes_hourly(spark: SparkSession, landing: str, folder: str | None = None) -> DataFrame:
     """Requests and failures per service and UTC hour from the response streams."""
-    store, checkpoint = _stream_store(spark, "request_outcomes_hourly")
+    store, checkpoint = _stream_store(spark, "request_outcomes_hourly", folder)
     return landings.request_outcomes_hourly(spark, landing, store, checkpoint)
 
 
-def stream_dedupe_responses(spark: SparkSession, landing: str) -> DataFrame:
+def stream_dedupe_responses(spark: SparkSession, landing: str, folder: str | None = None) -> DataFrame:
     """Sponsor responses landed from a stream with each request exactly once."""
-    output = fresh_run_folder(spark, "tables", "dedupe_responses")
-    checkpoint = fresh_run_folder(spark, "streams", "dedupe_responses")
-    return landings.dedupe_responses(spark, landing, output, checkpoint)
+    store, checkpoint = _stream_store(spark, "dedupe_responses", folder)
+    return landings.dedupe_responses(spark, landing, store.table_dir("responses"), checkpoint)
 
 
 # Networks, sketches and similarity

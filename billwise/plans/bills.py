@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise import config
+from billwise.functions.text import is_whole_number
 from billwise.functions import contains_any, is_calendar_date, status_as_int
 from billwise.operators import greatest_of
 
@@ -209,7 +210,7 @@ def bill_entry_quality_report(entries: DataFrame) -> DataFrame:
         F.count_distinct("bill_id").alias("distinct_bills"),
         F.count_if(title.isNull()).alias("null_title"),
         F.count_if(F.col("description").isNull()).alias("null_description"),
-        F.count_if(status_as_int("status").isNull()).alias("bad_status"),
+        F.count_if(~is_whole_number("status")).alias("bad_status"),
         F.count_if(~is_calendar_date("last_action_date")).alias("bad_date"),
         F.count_if(padded).alias("padded_title"),
     )

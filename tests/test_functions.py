@@ -6,6 +6,7 @@ import datetime as dt
 from urllib.parse import quote
 
 
+from billwise.functions.text import is_whole_number
 from billwise.sources.responses import parse_sponsor_responses
 from billwise.functions import (
     bill_label,
@@ -121,3 +122,9 @@ def test_response_bodies(spark):
     rows = spark.createDataFrame([(200, b) for b in bodies], "http_status int, body string")
     got = {r.body: (r.json_ok, r.usable) for r in parse_sponsor_responses(rows).collect()}
     assert got == bodies
+
+
+def test_whole_numbers_of_any_size(spark):
+    texts = {"4": True, " 4.0 ": True, "99999999999": True, "1" + "0" * 30: True, "4.5": False, "x": False, "": False, None: False}
+    rows = spark.createDataFrame([(t,) for t in texts], "status string")
+    assert {r.status: r.whole for r in rows.select("status", is_whole_number("status").alias("whole")).collect()} == texts

@@ -7,6 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from billwise import jobs
 from billwise.functions import status_as_int
 from billwise.plans.audit import tagged_responses
 from billwise.sinks.tables import TableStore
@@ -90,3 +91,10 @@ def test_late_requests_land_and_a_new_checkpoint_loses_nothing(spark, scratch_di
         assert landed.count() == number + 1
         counts = landings.request_outcomes_hourly(spark, scratch_dir, store, f"{scratch_dir}/counts-{number}")
         assert counts.agg(F.sum("requests")).first()[0] == 3 * (number + 1)
+
+
+def test_stream_jobs_go_on_in_their_folder(spark, scratch_dir):
+    for job in (jobs.stream_latest_bill_status, jobs.stream_dedupe_responses):
+        folder = os.path.join(scratch_dir, job.__name__)
+        first = spark_rows(job(spark, landing("odd"), folder))
+        assert first and spark_rows(job(spark, landing("odd"), folder)) == first
