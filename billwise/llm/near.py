@@ -8,6 +8,10 @@ one of three pivots, and each later round compares members that are still apart
 with one new pivot, until a round links nothing. A pivot has met all of its
 bucket and leaves it, so later rounds handle ever fewer rows.
 
+Where a bucket then still holds several components, an exact prefix filter deals
+with the rest: two sets that are similar enough share one of their rarest
+shingles, so every pair left is either compared or ruled out.
+
 A comparison reads the signatures batch by batch and stops as soon as the
 chance that the pair is similar enough falls below a chosen miss probability.
 Pairs that come through are verified on their full shingle sets.
@@ -31,6 +35,9 @@ HASHES, BAND, BATCH = 128, 4, 32
 PIVOTS = 3
 MISS = 1e-4
 PRINT = ["n_shingles", "print_a", "print_b"]
+CELL_BITS = 22
+#: The smallest size of each class of shingle sets; sizes within a class differ by 3 % at most.
+SIZES = np.unique((1.03 ** np.arange(1000)).astype(np.int64))
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -139,6 +146,97 @@ def verified_pairs(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(verify, f"a {kind}, b {kind}")
 
 
+def shown_lengths(n: int, percent: int) -> Iterator[tuple[int, int]]:
+    """(size class, length) for all classes that can hold sets similar to one of ``n`` shingles.
+
+    If two sets have k shingles in common, the first of these in any fixed order
+    is followed by k - 1 more in both sets. So a set needs to show no more than
+    its first n - k + 1, k being what the smallest set of the class asks for.
+    """
+    smallest, largest = -(-n * percent // 100), n * 100 // percent
+    first, last = np.searchsorted(SIZES, [smallest, largest], "right") - 1
+    for size_class in range(first, last + 1):
+        other = max(smallest, int(SIZES[size_class]))
+        common = -(-percent * (n + other) // (100 + percent))
+        if common <= n:
+            yield size_class, n - common + 1
+
+
+def shingle_cells(texts: DataFrame, size: int) -> np.ndarray:
+    """How many shingles of ``texts`` (component, text) fall into each cell, 0 if all are of one component.
+
+    A shingle's first bits name its cell.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, low, high = (np.full(1 << CELL_BITS, start, np.int64) for start in (0, 2**63 - 1, -(2**63)))
+        for batch in text_slices(batches):
+            for mark, shingles in zip(batch.column("mark").to_pylist(), shingle_sets(batch.column("text"), size)):
+                at, n = np.unique(shingles >> np.uint64(64 - CELL_BITS), return_counts=True)
+                total[at] += n
+                low[at], high[at] = np.minimum(low[at], mark), np.maximum(high[at], mark)
+        used = np.flatnonzero(total)
+        for k in range(0, len(used), 1 << 16):
+            at = used[k : k + (1 << 16)]
+            yield pa.record_batch([pa.array(at), *(pa.array(c[at]) for c in (total, low, high))], ["cell", "n", "low", "high"])
+
+    marked = texts.select("text", F.xxhash64("component").alias("mark"))
+    counted = marked.mapInArrow(count, "cell long, n long, low long, high long").groupBy("cell")
+    counted = counted.agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    counted = counted.where("low != high").select("cell", "n").toArrow()
+    cells = np.zeros(1 << CELL_BITS, np.int64)
+    cells[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    return cells
+
+
+def prefix_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b) of different components in ``texts`` (id, component, text) that can be similar enough.
+
+    No pair that is similar enough is missing. Shingles are ordered by how full
+    their cells are, so that passages which many texts share come last and make
+    no pairs. Those that only one component has come first and are not shown.
+    """
+    cells = texts.sparkSession.sparkContext.broadcast(shingle_cells(texts, size))
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, n_bytes=1_000_000):
+            columns = [[np.empty(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int64, bool)]
+            for row, shingles in enumerate(shingle_sets(batch.column("text"), size)):
+                n = len(shingles)
+                full = cells.value[shingles >> np.uint64(64 - CELL_BITS)]
+                order = np.lexsort((shingles, full))
+                shingles, alone = shingles[order], int((full == 0).sum())
+                own = int(np.searchsorted(SIZES, n, "right")) - 1
+                for other, length in shown_lengths(n, percent):
+                    at = np.arange(alone, max(length, alone))
+                    pair = np.full(1, min(own, other) << 32 | max(own, other), np.uint64)
+                    keys = mix(shingles[at] ^ mix(pair)).view(np.int64)
+                    for smaller in {own <= other, own < other}:
+                        values = np.full(len(at), row), keys, np.full(len(at), n), at, np.full(len(at), smaller)
+                        for column, part in zip(columns, values):
+                            column.append(part)
+            rows, *rest = map(np.concatenate, columns)
+            ends = batch.select(["id", "component"]).take(pa.array(rows))
+            yield pa.record_batch([*ends.columns, *map(pa.array, rest)], ["id", "component", "key", "n", "at", "smaller"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, component {kind}, key long, n long, at long, smaller boolean"
+    shown = texts.select("id", "component", "text").mapInArrow(show, schema)
+    parts = shown.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    mains = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    shown = shown.join(mains.where("parts > 1").select("key", "main.component").withColumnRenamed("component", "main"), "key")
+    shown = shown.withColumn("main", F.col("component") == F.col("main"))
+    # Members of a key's largest component never meet each other, so the work follows the pairs of different components.
+    meets = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    a = shown.where("smaller").withColumn("meets", F.explode(meets)).alias("a")
+    b = shown.where("not smaller").alias("b")
+    shared = percent * (F.col("a.n") + F.col("b.n"))
+    fits = (F.col("a.key") == F.col("b.key")) & (F.col("a.meets") == F.col("b.main")) & (F.col("a.component") != F.col("b.component"))
+    for side in "ab":
+        fits &= (100 + percent) * (F.col(f"{side}.n") - F.col(f"{side}.at")) >= shared
+    return a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
 def linked_components(links: DataFrame) -> DataFrame:
     """(id, component) of every end of ``links`` (a, b), the component being its smallest id.
 
@@ -185,6 +283,15 @@ def near_groups(
     members = buckets.select("id").distinct()
     signatures = staged(first.select("id", "signature").join(members, "id", "left_semi"))
     texts = staged(docs.join(members, "id", "left_semi").dropDuplicates(["id"]))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(signatures.withColumnsRenamed({"id": side, "signature": f"signature_{side}"}), side)
+        pairs = likely_pairs(pairs, percent, miss)
+        for side in "ab":
+            pairs = pairs.join(texts.withColumnsRenamed({"id": side, "text": f"text_{side}"}), side)
+        return staged(verified_pairs(pairs, size, percent))
+
     links, turn = None, 0
     while True:
         turns = range(turn, turn + (1 if turn else PIVOTS))
@@ -205,26 +312,27 @@ def near_groups(
             .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
             .distinct()
         )
-        for side in "ab":
-            pairs = pairs.join(signatures.withColumnsRenamed({"id": side, "signature": f"signature_{side}"}), side)
-        pairs = likely_pairs(pairs, percent, miss)
-        for side in "ab":
-            pairs = pairs.join(texts.withColumnsRenamed({"id": side, "text": f"text_{side}"}), side)
-        found = staged(verified_pairs(pairs, size, percent))
+        found = similar(pairs)
+        # A pivot has met its whole bucket and leaves it. Buckets without pivots are one component already.
+        met = pivots.groupBy("key").agg(F.collect_list("pivot.id").alias("met"))
+        buckets = buckets.join(met, "key").where(~F.array_contains("met", F.col("id"))).drop("met")
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         components = staged(linked_components(links))
-        # A pivot has met its whole bucket and leaves it. Buckets without pivots are one component already.
-        met = pivots.groupBy("key").agg(F.collect_list("pivot.id").alias("met"))
         buckets = staged(
-            buckets.join(met, "key")
-            .where(~F.array_contains("met", F.col("id")))
-            .select("key", "id")
+            buckets.select("key", "id")
             .join(components, "id", "left")
             .select("key", "id", F.coalesce("component", "id").alias("component"))
         )
         turn = turns.stop
+    apart = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    undecided = staged(buckets.join(apart, "key", "left_semi").select("id", "component").distinct())
+    if not undecided.isEmpty():
+        found = similar(prefix_pairs(texts.join(undecided, "id"), size, percent))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = staged(linked_components(links))
     named = classes.withColumnRenamed("id", "first")
     if links is not None:
         named = named.join(components.withColumnRenamed("id", "first"), "first", "left")

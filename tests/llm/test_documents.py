@@ -83,6 +83,24 @@ def test_near_groups_match_all_pairs(docs, documents, size):
     assert len({root(i) for i in sets}) < len(sets) - 20
 
 
+def test_a_similar_pair_is_found_in_a_family_of_less_similar_texts(spark):
+    # Invented forms: 48 words that all share and 18 fields with one of four words each. Forms agree in ten fields
+    # at most and are up to 78 % alike; only the last agrees with another in twelve and is 83 % alike.
+    rng = np.random.default_rng(4)
+    forms = rng.integers(0, 4, (1, 18))
+    while len(forms) < 801:
+        form = rng.integers(0, 4, 18)
+        if len(forms) == 800:
+            form[:12], form[12:] = forms[455, :12], (forms[455, 12:] + rng.integers(1, 4, 6)) % 4
+        agree = (forms == form).sum(axis=1)
+        if (agree > 10).sum() == (len(forms) == 800):
+            forms = np.vstack([forms, form])
+    shared = " ".join(f"shared{k}" for k in range(48))
+    rows = [(i, " ".join([shared, *(f"field{k}is{v}" for k, v in enumerate(form))])) for i, form in enumerate(forms.tolist())]
+    found = by_id(near.near_groups(spark.createDataFrame(rows, "doc_id long, text string"), size=1))
+    assert {i: r["component_id"] for i, r in found.items() if r["component_id"] != i} == {800: 455}
+
+
 def test_long_chains_become_one_component(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, 1001), (1001, 1002), (2000, 2000)]
     found = by_id(near.linked_components(spark.createDataFrame(links, "a long, b long")), "id")
