@@ -3,9 +3,9 @@
 The counts of all words and word pairs of the training texts are rounded down
 to powers of two. An n-gram with the n-th power is put into a Bloom filter
 together with each number from 1 to n, so that asking for 1, 2, 3, … until the
-filter says no gives the count back. The filter has a fixed size and is sent to
-all workers; in a corpus whose pairs would overfill it, those that occur too
-rarely are left out, and the least count that stays follows from the size.
+filter says no gives the count back. The filter holds every n-gram and grows with
+their number. It is sent to all workers in volumes of 64 MB, which they read one
+after the other, so that no process ever holds more than one.
 
 Exact word counts give the plain baseline beside the model. Words that make up
 over a millionth of the corpus, at most a million, travel with the filter; the
@@ -20,6 +20,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ COMMON = 1 << 20
 PAIR_WEIGHT = 0.1
 HELD = 4_000_000
 PART_TOKENS = 1 << 32
+SAMPLE_BITS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,10 +99,9 @@ def _positions(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class CountFilter:
-    """A Bloom filter that gives back quantised counts; ``least`` is the smallest count it holds."""
+    """A volume of the Bloom filter, which gives back quantised counts."""
 
     bits: np.ndarray
-    least: int
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The middle of the range in which each gram's count lies, 0 for those that are not held."""
@@ -112,7 +113,7 @@ class CountFilter:
                 held &= (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[held]
             levels[left] = level
-        low = self.least * 2.0 ** (levels - 1)
+        low = 2.0 ** (levels - 1)
         return np.where(levels > 0, np.sqrt(low * (2 * low - 1)), 0.0)
 
 
@@ -121,17 +122,34 @@ def _single(words: np.ndarray) -> np.ndarray:
     return mix(words ^ _STEP)
 
 
-def count_filter(texts: DataFrame, n_tokens: int, least: int) -> CountFilter:
-    """The filter of all words and word pairs of ``texts`` (text) that occur ``least`` times or more.
+def pair_entries(texts: DataFrame) -> int:
+    """How many entries the word pairs of ``texts`` (text) take in the filter, from those whose hash falls in a 256th."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, n in _counted(batches, lambda t: (p := pairs_of(t))[mix(p) >> np.uint64(64 - SAMPLE_BITS) == 0]):
+            yield pa.record_batch([pa.array(pairs.view(np.int64)), pa.array(n)], ["pair", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return (counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0) << SAMPLE_BITS
+
+
+def volume_of(grams: np.ndarray, volumes: int) -> np.ndarray:
+    """The volume of the filter that holds each of ``grams``."""
+    return (grams & np.uint64(0xFFFFFFFF)) % np.uint64(volumes)
+
+
+def count_filter(texts: DataFrame, n_tokens: int, volumes: int) -> Iterator[CountFilter]:
+    """The ``volumes`` of the filter of all words and word pairs of ``texts`` (text), one after the other.
 
     N-grams are dealt out by hash, each part of the filter being built from
     those that fall into it.
     """
-    parts = np.uint64(ceil(n_tokens / PART_TOKENS) or 1)
+    parts = np.uint64(ceil(n_tokens / PART_TOKENS / volumes) or 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, n in _counted(batches, lambda t: np.concatenate([_single(t), pairs_of(t)])):
-            segment, part = grams >> np.uint64(64 - SEGMENTS), (grams >> np.uint64(8)) % parts
+            segment = (volume_of(grams, volumes) << np.uint64(SEGMENTS)) + (grams >> np.uint64(64 - SEGMENTS))
+            part = (mix(grams) >> np.uint64(8)) % parts
             place = segment * parts + part
             order = np.argsort(place, kind="stable")
             place, grams, n = place[order], grams[order], np.minimum(n[order], 2**32 - 1).astype(np.uint32)
@@ -151,8 +169,7 @@ def count_filter(texts: DataFrame, n_tokens: int, least: int) -> CountFilter:
         grams = np.frombuffer(b"".join(rows.column("grams").to_pylist()), np.uint64)
         grams, n = _summed(grams, np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.uint32).astype(np.int64))
         bits = np.zeros(1 << SEGMENT_BITS, bool)
-        grams, n = grams[n >= least], n[n >= least]
-        levels, level = np.log2(n // least).astype(np.int64) + 1, 0
+        levels, level = np.log2(n).astype(np.int64) + 1, 0
         while len(grams):
             level += 1
             for places in _positions(grams, level):
@@ -166,11 +183,24 @@ def count_filter(texts: DataFrame, n_tokens: int, least: int) -> CountFilter:
 
     counted = texts.select("text").mapInArrow(count, "segment long, part long, grams binary, counts binary")
     filled = counted.groupBy("segment", "part").applyInArrow(fill, "segment long, bits binary")
-    merged = filled.groupBy("segment").applyInArrow(merge, "segment long, bits binary")
-    bits = np.zeros((1 << SEGMENTS, (1 << SEGMENT_BITS) // 8), np.uint8)
-    for row in merged.toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.reshape(-1), least)
+    merged = staged(filled.groupBy("segment").applyInArrow(merge, "segment long, bits binary"))
+    for volume in range(volumes):
+        bits = np.zeros((1 << SEGMENTS, (1 << SEGMENT_BITS) // 8), np.uint8)
+        for row in merged.where(F.shiftright("segment", SEGMENTS) == volume).toLocalIterator():
+            bits[row["segment"] % (1 << SEGMENTS)] = np.frombuffer(row["bits"], np.uint8)
+        yield CountFilter(bits.reshape(-1))
+
+
+def held_counts(volumes: list[Broadcast], *asked: np.ndarray) -> list[np.ndarray]:
+    """The counts of several arrays of n-grams, with one volume in memory at a time."""
+    found = [np.zeros(len(grams)) for grams in asked]
+    for k, volume in enumerate(volumes):
+        # ``value`` would keep every volume; a single one may stay.
+        held = volume.value if len(volumes) == 1 or not getattr(volume, "_path", None) else volume.load_from_path(volume._path)
+        for grams, counts in zip(asked, found):
+            here = np.flatnonzero(volume_of(grams, len(volumes)) == k)
+            counts[here] = held.counts(grams[here])
+    return found
 
 
 def scored_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -191,26 +221,24 @@ def scored_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_co
     words = staged(word_counts(known))
     levels = F.sum(F.floor(F.log2("n")) + 1)
     total, distinct, entries = (v or 0 for v in words.agg(F.sum("n"), F.count(F.lit(1)), levels).first())
-    capacity = FILTER_BITS // BITS_PER_ENTRY
-    # An n-gram with the count c takes at most c / least entries, so all words, and all pairs, take at most total / least.
-    least = max(1, ceil(total / (capacity - entries)) if entries < capacity / 2 else ceil(2 * total / capacity))
+    volumes = ceil((entries + pair_entries(known)) * BITS_PER_ENTRY / FILTER_BITS) or 1
     common = words.where(F.col("n") * COMMON > total).toArrow().sort_by("word")
     common_words, common_counts = (common.column(c).to_numpy() for c in ("word", "n"))
-    shared = spark.sparkContext.broadcast((count_filter(known, total, least), common_words, common_counts))
+    shared = spark.sparkContext.broadcast((common_words, common_counts))
+    grams = [spark.sparkContext.broadcast(volume) for volume in count_filter(known, total, volumes)]
     norm = float(total + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, words, counts = shared.value
+        words, counts = shared.value
         for batch in text_slices(batches):
             said, bounds = tokens(batch.column("text"))
             each, which = np.unique(said, return_inverse=True)
             at = np.minimum(np.searchsorted(words, each.view(np.int64)), max(len(words) - 1, 0))
             is_common = words[at] == each.view(np.int64) if len(words) else np.zeros(len(each), bool)
             base = np.where(is_common, np.log10((counts[at] + 1) / norm), 0.0) if len(words) else np.zeros(len(each))
-            alone = grams.counts(_single(each))
-            start = grams.counts(_single(np.array([END])))
+            alone, start, pairs = held_counts(grams, _single(each), _single(np.array([END])), pairs_of(said))
             before = np.concatenate([start, alone[which[:-1]]])
-            follows = np.minimum(grams.counts(pairs_of(said)) / np.maximum(before, 1), 1)
+            follows = np.minimum(pairs / np.maximum(before, 1), 1)
             chance = np.log10((1 - PAIR_WEIGHT) * (alone[which] + 1) / norm + PAIR_WEIGHT * follows)
             first, rare = bounds[:-1], ~is_common[which]
             columns = {

@@ -233,6 +233,18 @@ def test_scores_know_the_training_texts(docs, documents):
     assert better > 0
 
 
+def test_a_filter_of_several_volumes_holds_every_word(docs, documents, monkeypatch):
+    marked = docs.withColumn("training", F.col("doc_id") % 3 != 0)
+    whole = by_id(scoring.scored_texts(marked, "training"))
+    monkeypatch.setattr(scoring, "BITS_PER_ENTRY", 1 << 16)  # as if the corpus were far larger
+    made = []
+    build = scoring.count_filter
+    monkeypatch.setattr(scoring, "count_filter", lambda *a: (made.append(v) or v for v in build(*a)))
+    split = by_id(scoring.scored_texts(marked, "training"))
+    assert len(made) > 1
+    assert {i: r["score"] for i, r in split.items()} == pytest.approx({i: r["score"] for i, r in whole.items()}, rel=1e-3)
+
+
 def test_the_filter_gives_counts_back():
     rng = np.random.default_rng(3)
     bits = np.zeros(scoring.FILTER_BITS, bool)
@@ -240,7 +252,7 @@ def test_the_filter_gives_counts_back():
     for level in range(1, 10):
         for places in scoring._positions(grams[counts >= 2 ** (level - 1)], level):
             bits[places] = True
-    held = scoring.CountFilter(np.packbits(bits, bitorder="little"), 1)
+    held = scoring.CountFilter(np.packbits(bits, bitorder="little"))
     found = held.counts(grams)
     assert ((found >= counts / 2) & (found <= counts * 2)).mean() > 0.99
     assert (held.counts(rng.integers(0, 2**63, 50_000, dtype=np.uint64)) > 0).mean() < 0.01
