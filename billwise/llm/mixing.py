@@ -52,13 +52,14 @@ def mixed(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    queue_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document: (id, source, size, source_size, target, times, rows).
 
     ``weights`` has (source, weight), null being a source of its own; a source
     it lacks gets nothing. ``size`` is the number of words, 0 for null, and
     ``times`` says how often the mix takes the document, at most ``copies``. The
-    queue order is a hash of the id, so a rerun takes the same documents. Repeated
+    queue order is a hash of the id, or of the columns ``queue_by``, so a rerun takes the same documents. Repeated
     rows queue each and come back as one row with the
     times of all, and ``rows`` tells how many there were.
     """
@@ -67,7 +68,7 @@ def mixed(
             F.col(id_col).alias("id"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64(F.col(id_col)).alias("ticket"),
+            F.xxhash64(*(queue_by or (id_col,))).alias("ticket"),
         ).withColumn("slice", F.shiftrightunsigned("ticket", 64 - SLICE_BITS))
     )
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))

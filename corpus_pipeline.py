@@ -7,12 +7,11 @@ again, so that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm.corpora import BYTE_TOKENIZER, WINDOW, source_weights, table
 from billwise.llm.exact import exact_groups
-from billwise.llm.frames import same
 from billwise.llm.languages import UNDETERMINED, LanguageModel
 from billwise.llm.mixing import mixed
 from billwise.llm.near import near_groups
@@ -21,42 +20,47 @@ from billwise.llm.tokens import tokenizer_file
 from billwise.sinks.tables import fresh_run_folder
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped`` (doc_id); a null id matches a null id."""
-    return docs.join(dropped, same(docs, dropped, ["doc_id"]), "left_anti")
+def _keyed(docs: DataFrame, *first: Column) -> DataFrame:
+    """``docs``, as read from its files, with a unique key in column ``row`` that sorts by ``first`` and then by place."""
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")
+    return docs.select("*", F.struct(*first, *place).alias("row"))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` but for the rows in ``dropped`` (row), without the key."""
+    return keyed.join(dropped.select("row"), "row", "left_anti").drop("row")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays ambiguous.
 
     An ambiguous text is dropped only if it has no known language either.
-    Documents without id go only if all of them would.
     """
     model = LanguageModel(docs.where("lang is not null and text is not null").select("lang", "text"))
-    found = model.predict(docs.select(F.struct("doc_id", "lang").alias("id"), "text"))
+    keyed = _keyed(docs)
+    found = model.predict(keyed.select(F.struct("row", "lang").alias("id"), "text"))
     rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("ambiguous") & F.col("id.lang").isNull())
-    judged = found.groupBy("id.doc_id").agg(F.bool_and(rejected).alias("rejected"))
-    return _without(docs, judged.where("rejected").select("doc_id"))
+    return _without(keyed, found.where(rejected).select("id.row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of those with equal texts. Repeated rows of one id count as one document."""
-    groups = exact_groups(docs)
-    return _without(docs, groups.where("not kept and doc_id is not null").select("doc_id").distinct())
+    """Keep one row of those with equal texts, that with the largest id."""
+    keyed = _keyed(docs, F.col("doc_id"))
+    return _without(keyed, exact_groups(keyed, id_col="row").where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = near_groups(docs, size=5, percent=80)
-    return _without(docs, groups.where("not kept and doc_id is not null").select("doc_id").distinct())
+    """Keep one row of each group that shares four fifths of its five-word shingles, one with an id if there is any."""
+    keyed = _keyed(docs, F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"))
+    return _without(keyed, near_groups(keyed, size=5, percent=80, id_col="row").where("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source to its target; a document comes back as often as the mix takes it, at most twice."""
-    taken = mixed(docs, source_weights(docs))
-    taken = taken.groupBy("doc_id").agg(F.ceil(F.sum("times") / F.sum("rows")).alias("times")).where("times > 0")
-    repeated = docs.join(taken, same(docs, taken, ["doc_id"])).select(*(docs[c] for c in docs.columns), "times")
-    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("time taken")).drop("time taken")
+    """Take each source to its target; a row comes back as often as the mix takes it, at most twice."""
+    keyed = _keyed(docs, F.col("doc_id"))
+    taken = mixed(keyed, source_weights(docs), id_col="row", queue_by=("doc_id", "text")).where("times > 0")
+    repeated = keyed.join(taken.select("row", F.col("times").alias("times taken")), "row")
+    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), "times taken")).alias("time taken")).drop("time taken")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

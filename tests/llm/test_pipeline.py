@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from tests.llm.conftest import SCHEMA
 
 
 def test_stages_keep_clean_documents_and_their_columns(spark, docs, documents, scratch_dir):
@@ -25,3 +26,13 @@ def test_stages_keep_clean_documents_and_their_columns(spark, docs, documents, s
 def test_pipeline_of_an_empty_table(spark, no_docs, scratch_dir):
     no_docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_id(spark, documents, scratch_dir):
+    text, other = documents[1][1] + " " + documents[2][1], documents[3][1] + " " + documents[4][1]
+    rows = [(1, text, "en", "a")] * 3 + [(None, text, "en", "a")] * 2 + [(None, other, "en", "b")] * 2
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/rows")
+    docs = spark.read.parquet(f"{scratch_dir}/rows")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, scratch_dir).select("doc_id", "text").collect()
+        assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (None, other)], key=str)
