@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billwise.llm.corpora import BYTE_TOKENIZER, WINDOW, source_weights, table
 from billwise.llm.exact import exact_groups
+from billwise.llm.frames import staged
 from billwise.llm.languages import UNDETERMINED, LanguageModel
 from billwise.llm.mixing import mixed
 from billwise.llm.near import near_groups
@@ -31,16 +32,30 @@ def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     return keyed.join(dropped.select("row"), "row", "left_anti").drop("row")
 
 
+def _unsure_below(judged: DataFrame) -> float:
+    """The score below which the languages found in ``judged`` (lang, lang_pred, score) are more often wrong than right."""
+    wrong = F.when(F.col("lang") == F.col("lang_pred"), -1).otherwise(1)
+    steps = judged.groupBy(F.floor(F.col("score") * 1000).alias("step")).agg(F.sum(wrong).alias("wrong"))
+    below, balance = 0, 0
+    for step, more in sorted(map(tuple, steps.collect())):
+        balance += more
+        if balance > 0:
+            below = step + 1
+    return below / 1000
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays ambiguous.
+    """Drop documents without a letter and those whose language stays ambiguous, whether they name one or not.
 
-    An ambiguous text is dropped only if it has no known language either.
+    What counts as ambiguous follows from how well the labelled texts are recognised.
     """
     model = LanguageModel(docs.where("lang is not null and text is not null").select("lang", "text"))
     keyed = _keyed(docs)
     found = model.predict(keyed.select(F.struct("row", "lang").alias("id"), "text"))
-    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("ambiguous") & F.col("id.lang").isNull())
-    return _without(keyed, found.where(rejected).select("id.row"))
+    found = staged(found.select("id.row", "id.lang", "lang_pred", "score"))
+    undetermined = F.col("lang_pred") == UNDETERMINED
+    unsure = _unsure_below(found.where(~undetermined & F.col("lang").isNotNull()))
+    return _without(keyed, found.where(undetermined | (F.col("score") < unsure)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

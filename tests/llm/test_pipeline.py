@@ -36,3 +36,11 @@ def test_one_row_stays_of_repeated_rows_and_of_rows_without_id(spark, documents,
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         kept = stage(spark, docs, scratch_dir).select("doc_id", "text").collect()
         assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (None, other)], key=str)
+
+
+def test_ambiguous_documents_go_even_if_they_name_a_language(spark, documents, scratch_dir):
+    clean = [d for d in documents if d[0] < 200]
+    rows = clean + [(900 + i, "ab", lang, "a") for i, lang in enumerate(["de", "en", "fr"])]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/rows")
+    kept = corpus_pipeline.identify_languages(spark, spark.read.parquet(f"{scratch_dir}/rows"), scratch_dir)
+    assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(d[0] for d in clean)
