@@ -110,7 +110,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for every page, by rule or by what the classifier learned from pages that a rule decides."""
     pages = table(spark, folder, "pages").select("page_id", "url")
     labelled = with_rules(pages, URL_RULES).where("rule is not null").select("url", F.col("rule_verdict").alias("verdict"))
-    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS)
+    sample = labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS)
     return judged_urls(pages, URL_RULES, sample)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from billwise.llm import chats
+from billwise.llm import chats, corpora
 from billwise.llm.urls import ALLOW, BLOCK, UrlRule, judged_urls
 
 CHATS = "conv_id long, turn int, role string, text string"
@@ -78,3 +78,11 @@ def test_without_labels_everything_else_is_allowed(spark):
     only = spark.createDataFrame([("http://b.com", BLOCK)], "url string, verdict string")
     assert judged_urls(pages, RULES, only).first()["verdict"] == BLOCK
     assert judged_urls(pages.limit(0), RULES, only).count() == 0
+
+
+def test_repeated_addresses_are_learned_from_once(spark, scratch_dir, monkeypatch):
+    urls = ["http://a.net/"] * 50 + [f"http://b{i}.org/fr/" for i in range(4)]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch_dir}/pages.parquet")
+    monkeypatch.setattr(corpora, "LABELLED_URLS", 10)
+    monkeypatch.setattr(corpora, "judged_urls", lambda pages, rules, labelled: labelled)
+    assert sorted(r["url"] for r in corpora.url_verdicts(spark, scratch_dir).collect()) == sorted(set(urls))
