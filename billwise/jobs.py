@@ -2,9 +2,9 @@
 
 Every job reads the landing tables it needs from ``landing`` (a folder with
 one Parquet table per name). Jobs that build a source, staging, report, history
-or quarantine table replace it in the store under ``store_root`` (by default
-under the session's warehouse folder), log its row count and return the stored
-rows. Refresh, stream, graph and learning jobs run as they are called too. All
+or quarantine table replace it in the store under ``store_root`` (by default one
+for each landing folder, under the session's warehouse folder) and return the
+stored rows. Refresh, stream, graph and learning jobs run as they are called too. All
 others return a lazy DataFrame. Parameters default to the pipeline's defaults
 in ``billwise.config``.
 """
@@ -43,8 +43,8 @@ def _land(spark: SparkSession, landing: str) -> Landing:
     return Landing(spark, landing)
 
 
-def _store(spark: SparkSession, store_root: str | None) -> TableStore:
-    return TableStore(spark, store_root or default_store_root(spark))
+def _store(spark: SparkSession, landing: str, store_root: str | None) -> TableStore:
+    return TableStore(spark, store_root or default_store_root(spark, landing))
 
 
 # Source tables
@@ -52,13 +52,14 @@ def _store(spark: SparkSession, store_root: str | None) -> TableStore:
 
 def build_src_bills(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Source bill table: latest snapshot per session, bill entries only, status as integer."""
-    return refresh.publish(_store(spark, store_root), "src_bills", bills.src_bills(_land(spark, landing).bill_entries))
+    table = bills.src_bills(_land(spark, landing).bill_entries)
+    return _store(spark, landing, store_root).replace_and_read("src_bills", table)
 
 
 def build_src_legislators(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Source legislator table: placeholders nulled, image URLs canonicalised."""
     table = roster.build_src_legislators(_land(spark, landing).roster)
-    return refresh.publish(_store(spark, store_root), "src_legislators", table)
+    return _store(spark, landing, store_root).replace_and_read("src_legislators", table)
 
 
 # Staging tables
@@ -74,16 +75,16 @@ def stage_passed_topic_bills(
 ) -> DataFrame:
     """Passed bills of one session that mention a topic keyword."""
     table = bills.stage_passed_topic_bills(_land(spark, landing).bill_entries, session, state, keywords)
-    return refresh.publish(_store(spark, store_root), "stg_passed_bills", table)
+    return _store(spark, landing, store_root).replace_and_read("stg_passed_bills", table)
 
 
 def stage_bill_sponsors(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Sponsorships of the staged passed topic bills; unusable responses and entries go to quarantine tables."""
-    land, store = _land(spark, landing), _store(spark, store_root)
+    land, store = _land(spark, landing), _store(spark, landing, store_root)
     staged = stage_passed_topic_bills(spark, landing, store_root=store_root)
     refresh.quarantine_responses(land, store, "sponsors")
-    refresh.publish(store, "quarantine_sponsors_entries", refresh.sponsor_entry_quarantine(staged, land))
-    return refresh.publish(store, "stg_sponsors", sponsors.stage_bill_sponsors_from(staged, land.sponsor_responses))
+    store.write("quarantine_sponsors_entries", refresh.sponsor_entry_quarantine(staged, land))
+    return store.replace_and_read("stg_sponsors", sponsors.stage_bill_sponsors_from(staged, land.sponsor_responses))
 
 
 def stage_committee_members(
@@ -94,19 +95,19 @@ def stage_committee_members(
     store_root: str | None = None,
 ) -> DataFrame:
     """Members of the allow-listed topic committees of one jurisdiction; what cannot be used goes to quarantine tables."""
-    land, store = _land(spark, landing), _store(spark, store_root)
+    land, store = _land(spark, landing), _store(spark, landing, store_root)
     refresh.quarantine_responses(land, store, "committees")
-    refresh.publish(store, "quarantine_committees_entries", refresh.member_quarantine(land, jurisdiction))
+    store.write("quarantine_committees_entries", refresh.member_quarantine(land, jurisdiction))
     table = committees.stage_committee_members(land.committee_pages, land.committee_allowlist, jurisdiction, topic)
-    return refresh.publish(store, "stg_committee_members", table)
+    return store.replace_and_read("stg_committee_members", table)
 
 
 def stage_bill_summaries(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """First-hit summaries of the staged passed topic bills; unusable responses go to a quarantine table."""
-    land, store = _land(spark, landing), _store(spark, store_root)
+    land, store = _land(spark, landing), _store(spark, landing, store_root)
     refresh.quarantine_responses(land, store, "summaries")
     staged = bills.stage_passed_topic_bills(land.bill_entries)
-    return refresh.publish(store, "stg_summaries", summaries.stage_bill_summaries_from(staged, land.summary_searches))
+    return store.replace_and_read("stg_summaries", summaries.stage_bill_summaries_from(staged, land.summary_searches))
 
 
 # Reports
@@ -114,53 +115,54 @@ def stage_bill_summaries(spark: SparkSession, landing: str, store_root: str | No
 
 def report_top_sponsors(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Top ten sponsor groups of passed topic bills with roster profiles (flagship report)."""
-    land = _land(spark, landing)
-    staged = sponsors.stage_bill_sponsors(land.bill_entries, land.sponsor_responses)
-    report = reports.report_top_sponsors(staged, roster.build_src_legislators(land.roster))
-    return refresh.publish(_store(spark, store_root), "report_top_sponsors", report)
+    report = reports.landed_top_sponsors(_land(spark, landing))
+    return _store(spark, landing, store_root).replace_and_read("report_top_sponsors", report)
 
 
 def report_passed_bills(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Staged passed topic bills with their summaries."""
-    land = _land(spark, landing)
-    staged = bills.stage_passed_topic_bills(land.bill_entries)
-    # The left join keeps only staged bill numbers, so the state's first hits can be joined
-    # directly; the staged bills are then computed once.
-    state_hits = summaries.first_summary_hits_all(
-        land.summary_searches.where(F.col("state_code") == F.lit(config.DEFAULT_STATE))
-    ).select(F.col("search_text").alias("bill_number"), "ai_summary")
-    report = reports.report_passed_bills(staged, state_hits)
-    return refresh.publish(_store(spark, store_root), "report_passed_bills", report)
+    report = reports.landed_passed_bills(_land(spark, landing))
+    return _store(spark, landing, store_root).replace_and_read("report_passed_bills", report)
 
 
 def report_influence_scores(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Members of allow-listed topic committees scored by membership count."""
-    land = _land(spark, landing)
-    members = committees.stage_committee_members(land.committee_pages, land.committee_allowlist)
-    report = reports.report_influence_scores(members, roster.build_src_legislators(land.roster))
-    return refresh.publish(_store(spark, store_root), "report_influence_scores", report)
+    report = reports.landed_influence_scores(_land(spark, landing))
+    return _store(spark, landing, store_root).replace_and_read("report_influence_scores", report)
+
 
+# Reads of the reports. They serve the stored report of the landing folder and never write; where none is
+# stored yet, the report is computed for the read.
 
-def _served(spark: SparkSession, landing: str, build, store_root: str | None) -> DataFrame:
-    """The report that the named store holds; without a store or a report in it, a fresh one from ``landing``."""
-    if store_root and TableStore(spark, store_root).exists(build.__name__):
-        return TableStore(spark, store_root).read(build.__name__)
-    return build(spark, landing, store_root)
+
+def _top_sponsors(spark: SparkSession, landing: str, store_root: str | None) -> DataFrame:
+    store = _store(spark, landing, store_root)
+    return store.read_or("report_top_sponsors", lambda: reports.landed_top_sponsors(_land(spark, landing)))
+
+
+def _passed_bills(spark: SparkSession, landing: str, store_root: str | None) -> DataFrame:
+    store = _store(spark, landing, store_root)
+    return store.read_or("report_passed_bills", lambda: reports.landed_passed_bills(_land(spark, landing)))
+
+
+def _influence_scores(spark: SparkSession, landing: str, store_root: str | None) -> DataFrame:
+    store = _store(spark, landing, store_root)
+    return store.read_or("report_influence_scores", lambda: reports.landed_influence_scores(_land(spark, landing)))
 
 
 def read_top_sponsors(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
-    """Served top-sponsor report, by count, at most 500 rows. With ``store_root``, the stored report is read."""
-    return reports.read_top_sponsors(_served(spark, landing, report_top_sponsors, store_root))
+    """Served top-sponsor report, by count, at most 500 rows."""
+    return reports.read_top_sponsors(_top_sponsors(spark, landing, store_root))
 
 
 def read_recent_bills(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
-    """Served passed-bill report, newest first, at most 1,000 rows. With ``store_root``, the stored report is read."""
-    return reports.read_recent_bills(_served(spark, landing, report_passed_bills, store_root))
+    """Served passed-bill report, newest first, at most 1,000 rows."""
+    return reports.read_recent_bills(_passed_bills(spark, landing, store_root))
 
 
 def read_top_influencers(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
-    """Served influence report, top ten members. With ``store_root``, the stored report is read."""
-    return reports.read_top_influencers(_served(spark, landing, report_influence_scores, store_root))
+    """Served influence report, top ten members."""
+    return reports.read_top_influencers(_influence_scores(spark, landing, store_root))
 
 
 def read_table_ordered(
@@ -175,28 +177,30 @@ def read_table_ordered(
 
 def bill_cards(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Display fields of the passed-bill report."""
-    return reports.bill_cards(_served(spark, landing, report_passed_bills, store_root))
+    return reports.bill_cards(_passed_bills(spark, landing, store_root))
 
 
 def champion_cards(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Display fields of the top-sponsor report."""
-    return reports.champion_cards(_served(spark, landing, report_top_sponsors, store_root))
+    return reports.champion_cards(_top_sponsors(spark, landing, store_root))
 
 
 def influencer_cards(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Display fields of the influence report."""
-    return reports.influencer_cards(_served(spark, landing, report_influence_scores, store_root))
+    return reports.influencer_cards(_influence_scores(spark, landing, store_root))
 
 
-def export_reports_json(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
+def export_reports_json(
+    spark: SparkSession, landing: str, output: str | None = None, store_root: str | None = None
+) -> DataFrame:
     """The three reports as JSON records, written as one JSON Lines folder per report and read back.
 
     ``output`` must not exist yet; without it, a new folder under the checkpoint folder is used.
     """
     records = reports.export_reports_json(
-        report_top_sponsors(spark, landing),
-        report_passed_bills(spark, landing),
-        report_influence_scores(spark, landing),
+        _top_sponsors(spark, landing, store_root),
+        _passed_bills(spark, landing, store_root),
+        _influence_scores(spark, landing, store_root),
     )
     output = output or fresh_run_folder(spark, "exports", "reports")
     write_json_lines(records, output)
@@ -214,16 +218,15 @@ def passed_topic_bills_all_sessions(spark: SparkSession, landing: str) -> DataFr
 def merge_bill_master(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Merge the landed bill entries into the bill master table: the latest known version of every bill.
 
-    Late and repeated snapshots change nothing. Without ``store_root`` a new master table is begun.
+    Every landing folder has one lasting master table. Late and repeated snapshots change nothing.
     """
-    store = TableStore(spark, store_root or fresh_run_folder(spark, "tables", "bill_master"))
-    return refresh.upsert_bill_master(store, _land(spark, landing).bill_entries)
+    return refresh.upsert_bill_master(_store(spark, landing, store_root), _land(spark, landing).bill_entries)
 
 
 def bill_status_history(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Validity intervals of each bill's status."""
     history = bills.bill_status_history(_land(spark, landing).bill_entries)
-    return refresh.publish(_store(spark, store_root), "bill_status_history", history)
+    return _store(spark, landing, store_root).replace_and_read("bill_status_history", history)
 
 
 def session_catalog(spark: SparkSession, landing: str) -> DataFrame:
@@ -264,8 +267,8 @@ def _all_sponsorships(spark: SparkSession, landing: str) -> DataFrame:
 
 def flatten_all_sponsorships(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Sponsorships of every jurisdiction and session from the latest response per bill."""
-    store = _store(spark, store_root)
-    return refresh.publish(store, "flatten_all_sponsorships", _all_sponsorships(spark, landing))
+    store = _store(spark, landing, store_root)
+    return store.replace_and_read("flatten_all_sponsorships", _all_sponsorships(spark, landing))
 
 
 def sponsor_entry_rejects(spark: SparkSession, landing: str) -> DataFrame:
@@ -403,7 +406,7 @@ def roster_namesakes(spark: SparkSession, landing: str) -> DataFrame:
 def quarantine_bad_responses(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Every unusable landed response with a reason."""
     rejects = audit.quarantine_bad_responses(_land(spark, landing))
-    return refresh.publish(_store(spark, store_root), "quarantine_responses", rejects)
+    return _store(spark, landing, store_root).replace_and_read("quarantine_responses", rejects)
 
 
 def lookup_failure_rates_daily(spark: SparkSession, landing: str) -> DataFrame:
@@ -426,17 +429,17 @@ def export_request_log(spark: SparkSession, landing: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the nine pipeline tables in order; rows written per table."""
-    return refresh.full_refresh(_land(spark, landing), _store(spark, store_root))
+    return refresh.full_refresh(_land(spark, landing), _store(spark, landing, store_root))
 
 
 def refresh_all_sessions(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the seven all-session tables in order; rows written per table."""
-    return refresh.refresh_all_sessions(_land(spark, landing), _store(spark, store_root))
+    return refresh.refresh_all_sessions(_land(spark, landing), _store(spark, landing, store_root))
 
 
 def replace_table_atomically(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Atomically replace the stored source bill table and read it back."""
-    return refresh.replace_source_bills(_land(spark, landing), _store(spark, store_root))
+    return refresh.replace_source_bills(_land(spark, landing), _store(spark, landing, store_root))
 
 
 # Streaming jobs: each call takes in everything landed so far. With ``folder``, where a stream keeps its

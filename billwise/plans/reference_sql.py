@@ -456,7 +456,7 @@ SELECT bill_number, list_sort(list(DISTINCT party) FILTER (WHERE party IS NOT NU
 FROM rows GROUP BY bill_number HAVING count(DISTINCT party) >= 2"""
 
 PENDING_SPONSOR_SQL = f"""WITH {_STAGED_CTE},
-keys AS (SELECT DISTINCT replace(bill_number, ' ', '') AS key FROM staged),
+keys AS (SELECT DISTINCT replace(bill_number, ' ', '') AS key FROM staged WHERE bill_number IS NOT NULL),
 asks AS (
   SELECT DISTINCT k.key, r.request_id, r.fetched_at, r.http_status,
          (r.http_status = 200 AND coalesce(json_valid(r.body), false)) AS ok
@@ -469,7 +469,7 @@ SELECT k.key, coalesce(p.attempts, 0) AS attempts, CAST(p.last_status AS INTEGER
 FROM keys k LEFT JOIN per p USING (key) WHERE NOT coalesce(p.done, false)"""
 
 PENDING_SUMMARY_SQL = f"""WITH {_STAGED_CTE},
-keys AS (SELECT DISTINCT bill_number AS key FROM staged),
+keys AS (SELECT DISTINCT bill_number AS key FROM staged WHERE bill_number IS NOT NULL),
 asks AS (
   SELECT DISTINCT s.search_text AS key, s.request_id, s.fetched_at, s.http_status,
          (s.http_status = 200 AND coalesce(json_valid(s.body), false)) AS ok

@@ -25,16 +25,10 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, ROW_COUNT_SCHEMA)
 
 
-def publish(store: TableStore, name: str, df: DataFrame) -> DataFrame:
-    """Replace table ``name`` with ``df``, log its row count in ``row_counts`` and return the stored rows."""
-    stored, rows = store.replace_and_read(name, df)
-    store.log_rows(name, rows)
-    return stored
-
-
 def quarantine_responses(land: Landing, store: TableStore, service: str) -> None:
     """Store the unusable responses of one service."""
-    publish(store, f"quarantine_{service}_responses", quarantine_bad_responses(land).where(F.col("service") == service))
+    rejects = quarantine_bad_responses(land).where(F.col("service") == service)
+    store.write(f"quarantine_{service}_responses", rejects)
 
 
 def sponsor_entry_quarantine(staged: DataFrame, land: Landing) -> DataFrame:
@@ -61,8 +55,8 @@ def full_refresh(land: Landing, store: TableStore) -> DataFrame:
     counts: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        stored, rows = store.replace_and_read(name, df)
-        counts.append((name, rows))
+        stored = store.replace_and_read(name, df)
+        counts.append((name, stored.count()))
         return stored
 
     src_bills = put("src_bills", bills.src_bills(land.bill_entries))
@@ -78,8 +72,8 @@ def full_refresh(land: Landing, store: TableStore) -> DataFrame:
     put("report_passed_bills", reports.report_passed_bills(staged, stg_summaries))
     put("report_influence_scores", reports.report_influence_scores(stg_members, src_legislators))
 
-    store.replace("quarantine_responses", quarantine_bad_responses(land))
-    store.replace("quarantine_entries", sponsor_entry_quarantine(staged, land).unionByName(member_quarantine(land)))
+    store.write("quarantine_responses", quarantine_bad_responses(land))
+    store.write("quarantine_entries", sponsor_entry_quarantine(staged, land).unionByName(member_quarantine(land)))
     return _counts(land.spark, counts)
 
 
@@ -88,8 +82,8 @@ def refresh_all_sessions(land: Landing, store: TableStore) -> DataFrame:
     counts: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
-        stored, rows = store.replace_and_read(name, df)
-        counts.append((name, rows))
+        stored = store.replace_and_read(name, df)
+        counts.append((name, stored.count()))
         return stored
 
     put("merge_bill_master", master.master_table(master.master_state(land.bill_entries)))
@@ -109,13 +103,11 @@ def refresh_all_sessions(land: Landing, store: TableStore) -> DataFrame:
 
 def replace_source_bills(land: Landing, store: TableStore, name: str = "src_bills") -> DataFrame:
     """Atomically replace the source bill table with a fresh build and return it as stored."""
-    store.replace(name, bills.src_bills(land.bill_entries))
-    return store.read(name)
+    return store.replace_and_read(name, bills.src_bills(land.bill_entries))
 
 
 def upsert_bill_master(store: TableStore, entries: DataFrame, name: str = "bill_master_state") -> DataFrame:
     """Merge a batch of landed bill entries into the stored master state; return the master table."""
     update = master.master_state(entries)
     state = master.merge_states(store.read(name), update) if store.exists(name) else update
-    store.replace(name, state)
-    return master.master_table(store.read(name))
+    return master.master_table(store.replace_and_read(name, state))

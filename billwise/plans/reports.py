@@ -21,8 +21,12 @@ from billwise.functions import (
     map_search_link,
 )
 from billwise.operators import sort_columns
-from billwise.plans.roster import roster_for
-from billwise.plans.sponsors import top_sponsor_groups
+from billwise.plans.bills import stage_passed_topic_bills
+from billwise.plans.committees import stage_committee_members
+from billwise.plans.roster import build_src_legislators, roster_for
+from billwise.plans.sponsors import stage_bill_sponsors, top_sponsor_groups
+from billwise.plans.summaries import first_summary_hits_all
+from billwise.sources.landing import Landing
 
 PROFILE = list(config.PROFILE_COLUMNS)
 
@@ -112,6 +116,29 @@ def report_influence_scores(
     return joined.select(*INFLUENCE_COLUMNS)
 
 
+def landed_top_sponsors(land: Landing) -> DataFrame:
+    """The top-sponsor report straight from the landing tables."""
+    staged = stage_bill_sponsors(land.bill_entries, land.sponsor_responses)
+    return report_top_sponsors(staged, build_src_legislators(land.roster))
+
+
+def landed_passed_bills(land: Landing) -> DataFrame:
+    """The passed-bill report straight from the landing tables.
+
+    The left join keeps only staged bill numbers, so the state's first hits can be
+    joined directly; the staged bills are then computed once.
+    """
+    searches = land.summary_searches.where(F.col("state_code") == F.lit(config.DEFAULT_STATE))
+    hits = first_summary_hits_all(searches).select(F.col("search_text").alias("bill_number"), "ai_summary")
+    return report_passed_bills(stage_passed_topic_bills(land.bill_entries), hits)
+
+
+def landed_influence_scores(land: Landing) -> DataFrame:
+    """The influence report straight from the landing tables."""
+    members = stage_committee_members(land.committee_pages, land.committee_allowlist)
+    return report_influence_scores(members, build_src_legislators(land.roster))
+
+
 def read_top_sponsors(report: DataFrame, limit: int = config.TOP_SPONSORS_READ_CAP) -> DataFrame:
     """The top-sponsor report by count, descending, at most ``limit`` rows."""
     order = [F.col("climate_bills_passed").desc(), *sort_columns(["sponsor_name", "party", "district", "email"])]

@@ -318,8 +318,11 @@ def pending_sponsor_lookups(
     jurisdiction: str = config.DEFAULT_STATE,
     session: str = config.DEFAULT_SPONSOR_SESSION,
 ) -> DataFrame:
-    """Staged keys still lacking a successful sponsor response, with their attempts."""
-    keys = staged_sponsor_keys(staged)
+    """Staged keys still lacking a successful sponsor response, with their attempts.
+
+    A bill without a number cannot be requested and gives no key.
+    """
+    keys = staged_sponsor_keys(staged).where(F.col("key").isNotNull())
     asked = responses.where(
         (F.col("jurisdiction") == F.lit(jurisdiction)) & (F.col("session") == F.lit(session))
     ).select(
@@ -335,10 +338,7 @@ def pending_sponsor_lookups(
         F.max_by("http_status", F.struct("fetched_at", "request_id")).alias("last_status"),
         F.max(F.col("ok").cast("int")).alias("_done"),
     )
-    out = keys.join(per_key, keys["key"].eqNullSafe(per_key["key"]), "left").where(
-        F.coalesce(F.col("_done"), F.lit(0)) == 0
-    ).select(keys["key"], "attempts", "last_status")
-    return out.select(
+    return keys.join(per_key, "key", "left").where(F.coalesce(F.col("_done"), F.lit(0)) == 0).select(
         "key",
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
         F.col("last_status").cast("int").alias("last_status"),

@@ -100,8 +100,11 @@ def summary_hit_mismatches(first_hits: DataFrame) -> DataFrame:
 def pending_summary_searches(
     staged: DataFrame, searches: DataFrame, state: str = config.DEFAULT_STATE
 ) -> DataFrame:
-    """Staged bill numbers without a successful search, with their attempts."""
-    keys = staged.select(F.col("bill_number").alias("key")).distinct()
+    """Staged bill numbers without a successful search, with their attempts.
+
+    A bill without a number cannot be searched and gives no key.
+    """
+    keys = staged.select(F.col("bill_number").alias("key")).where(F.col("key").isNotNull()).distinct()
     fields = _hit_fields(searches.where(F.col("state_code") == F.lit(state)))
     fields = fields.withColumnRenamed("search_text", "key").join(keys, "key", "left_semi")
     per_key = fields.groupBy("key").agg(
@@ -109,10 +112,7 @@ def pending_summary_searches(
         F.max_by("http_status", F.struct("fetched_at", "request_id")).alias("last_status"),
         F.max(F.col("answered").cast("int")).alias("_done"),
     )
-    out = keys.join(per_key, keys["key"].eqNullSafe(per_key["key"]), "left").where(
-        F.coalesce(F.col("_done"), F.lit(0)) == 0
-    ).select(keys["key"], "attempts", "last_status")
-    return out.select(
+    return keys.join(per_key, "key", "left").where(F.coalesce(F.col("_done"), F.lit(0)) == 0).select(
         "key",
         F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint").alias("attempts"),
         F.col("last_status").cast("int").alias("last_status"),

@@ -6,8 +6,8 @@ import json
 import os
 
 from billwise import jobs
-from billwise.plans import classifier
-from billwise.plans.bills import src_bills
+from billwise.plans import classifier, reports
+from billwise.plans.bills import src_bills, stage_passed_topic_bills
 from billwise.sources.files import scan_keyed_bill_lists, scan_roster_csv
 from billwise.sources.landing import Landing
 from tests.conftest import landing
@@ -70,17 +70,17 @@ def plan_text(df):
 
 
 def test_report_plans_stay_in_the_jvm_and_push_filters(spark):
-    folder = landing("sf0.01")
-    for df in (jobs.report_top_sponsors(spark, folder), jobs.report_passed_bills(spark, folder),
-               jobs.report_influence_scores(spark, folder)):
-        text = plan_text(df)
+    land = Landing(spark, landing("sf0.01"))
+    for report in (reports.landed_top_sponsors, reports.landed_passed_bills, reports.landed_influence_scores):
+        text = plan_text(report(land))
+        assert "FileScan parquet" in text and "Join" in text
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    staged = jobs.stage_passed_topic_bills(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(requested_session,2172)" in staged
+    assert "EqualTo(requested_session,2172)" in plan_text(stage_passed_topic_bills(land.bill_entries))
 
 
 def test_influence_report_aggregates_once(spark):
-    text = jobs.report_influence_scores(spark, landing("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    report = reports.landed_influence_scores(Landing(spark, landing("sf0.01")))
+    text = report._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Aggregate [member_name") == 1
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from billwise import jobs
-from billwise.plans import master, refresh
-from billwise.sinks.tables import TableStore
+from billwise.plans import bills, master, refresh
+from billwise.sinks.tables import TableStore, default_store_root
 from billwise.sources.landing import Landing
 from tests.compare import spark_rows
 from tests.conftest import landing
@@ -126,19 +127,57 @@ STORED = {
 
 
 @pytest.mark.parametrize("job", STORED, ids=lambda j: j.__name__)
-def test_job_stores_what_it_returns_and_logs_the_count(spark, scratch_dir, job):
+def test_job_stores_what_it_returns_and_its_row_count(spark, scratch_dir, job):
     store = TableStore(spark, scratch_dir)
     got = job(spark, landing("sf0.001"), store_root=scratch_dir)
     stored = store.read(STORED[job])
     assert stored.exceptAll(got).isEmpty() and got.exceptAll(stored).isEmpty()
-    counts = {r.table_name: r.row_count for r in spark.read.parquet(store.table_dir("row_counts")).collect()}
-    assert counts[STORED[job]] == got.count()
+    counts = {r.version: r.row_count for r in store.row_counts(STORED[job]).collect()}
+    newest = store.current(STORED[job]).rsplit("/", 1)[-1]
+    assert counts.get(newest, 0) == got.count()
 
 
-def test_reads_serve_the_stored_report(spark, scratch_dir):
-    jobs.report_top_sponsors(spark, landing("sf0.001"), scratch_dir)
-    TableStore(spark, scratch_dir).replace("report_top_sponsors", jobs.report_top_sponsors(spark, landing("sf0.001")).limit(1))
-    assert jobs.read_top_sponsors(spark, landing("sf0.001"), scratch_dir).count() == 1
+READS = (jobs.read_top_sponsors, jobs.champion_cards, jobs.read_recent_bills, jobs.read_top_influencers)
+
+
+def test_reads_serve_the_stored_report_and_write_nothing(spark, scratch_dir):
+    folder = landing("sf0.001")
+    fresh = [spark_rows(read(spark, folder, store_root=scratch_dir)) for read in READS]
+    assert os.listdir(scratch_dir) == []
+    stored = jobs.report_top_sponsors(spark, folder, scratch_dir)
+    assert spark_rows(jobs.read_top_sponsors(spark, folder, scratch_dir)) == fresh[0] == spark_rows(stored)
+    store = TableStore(spark, scratch_dir)
+    store.replace("report_top_sponsors", stored.limit(1))
+    assert jobs.read_top_sponsors(spark, folder, scratch_dir).count() == 1
+    assert len(store.versions("report_top_sponsors")) == 2
+
+
+def test_landing_folders_do_not_share_a_store(spark):
+    small = spark_rows(jobs.build_src_legislators(spark, landing("sf0.001")))
+    odd = spark_rows(jobs.build_src_legislators(spark, landing("odd")))
+    assert default_store_root(spark, landing("odd")) != default_store_root(spark, landing("sf0.001"))
+    assert small != odd
+
+
+def test_writers_at_the_same_time_get_their_own_rows(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    sizes = list(range(1, 25))
+
+    def write(n: int) -> int:
+        return store.replace_and_read("shared", spark.range(n)).count()
+
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(write, sizes)) == sizes
+    numbers = [v.rsplit("/", 1)[-1].split("_")[0] for v in store.versions("shared")]
+    assert len(set(numbers)) == len(sizes)
+
+
+def test_two_jobs_refresh_the_same_table_at_once(spark, scratch_dir):
+    folders = [landing("sf0.001"), landing("odd")] * 3
+    with ThreadPoolExecutor(6) as pool:
+        built = list(pool.map(lambda folder: spark_rows(jobs.build_src_bills(spark, folder, scratch_dir)), folders))
+    for folder, rows in zip(folders, built):
+        assert rows == spark_rows(bills.src_bills(Landing(spark, folder).bill_entries))
 
 
 def test_master_keeps_its_rows_when_entries_land_again(spark, scratch_dir):
