@@ -1,8 +1,8 @@
 """Jobs that run the corpus operators over a folder of tables.
 
 Each job takes the session and the folder, which holds one Parquet table per
-name: ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url) and
-``conversations`` (conv_id, turn, role, text). Tokenizer files come from the
+name: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic),
+``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text). Tokenizer files come from the
 folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -19,9 +19,11 @@ from billwise.llm.mixing import mixed
 from billwise.llm.near import near_groups
 from billwise.llm.packing import packed
 from billwise.llm.quality import judged_quality
+from billwise.llm.repeats import collapsed_runs
 from billwise.llm.scoring import scored_texts
 from billwise.llm.token_counts import token_counts
 from billwise.llm.tokens import tokenizer_file
+from billwise.llm.toxicity import ToxicityModel
 from billwise.llm.urls import ALLOW, BLOCK, UrlRule, judged_urls, with_rules
 from billwise.sinks.tables import fresh_run_folder
 
@@ -37,6 +39,8 @@ URL_RULES = [
 ]
 #: The classifier learns from at most so many addresses.
 LABELLED_URLS = 20_000
+#: The toxicity classifier learns from at most so many texts, and calls a text toxic from this score on.
+LABELLED_TEXTS, TOXIC = 20_000, 0.3
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +121,43 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return judged_quality(table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from a sample of three quarters of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out("doc_id", 4, 2) & F.col("toxic").isin(0, 1))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_TEXTS)
+    model = ToxicityModel(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"))
+    scores = model.score(docs.select(F.col("doc_id").alias("id"), "text"))
+    return scores.select(
+        F.col("id").alias("doc_id"),
+        held_out("id", 4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Digests of the periodic runs of every document of ``docs`` (doc_id, text) and of its text without them.
+
+    The run shown is the one with the most periods; ties go to the first, then to the shorter period.
+    """
+    found = collapsed_runs(docs)
+    more = F.aggregate(
+        F.col("runs"),
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best),
+    )
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("top", more).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -1,8 +1,8 @@
 """Vectorised word splitting and hashing over Arrow text columns.
 
 A word is a maximal run of characters other than space and the ASCII controls
-from tab to carriage return. ``A``-``Z`` are lower-cased first; every other
-character is kept as it is. All of these characters are single bytes in UTF-8,
+from tab to carriage return. ``A``-``Z`` are lower-cased first unless case counts;
+every other character is kept as it is. All of these characters are single bytes in UTF-8,
 so the work is done on the column's bytes without making Python strings.
 """
 
@@ -69,8 +69,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", n_bytes
             first = end
 
 
-def hashed_words(column: pa.Array | pa.ChunkedArray) -> Words:
-    """Split every text into words and hash each word to 64 bits.
+def hashed_words(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
+    """Split every text into words and hash each word to 64 bits; without ``lower``, case counts.
 
     Words are read eight bytes at a time, so the cost is per word and not per
     byte; a very long word just takes more steps.
@@ -90,7 +90,7 @@ def hashed_words(column: pa.Array | pa.ChunkedArray) -> Words:
     before[bounds[1:][bounds[1:] > 0] - 1] = False
     ends = np.flatnonzero(inside & ~before) + 1
     padded = np.zeros(len(raw) + _BLOCK, np.uint8)
-    np.take(_LOWER, raw, out=padded[: len(raw)])
+    padded[: len(raw)] = _LOWER[raw] if lower else raw
     eight = np.lib.stride_tricks.as_strided(padded[:_BLOCK].view(np.uint64), (len(raw) + 1,), (1,))
     left = ends - starts
     hashes = left.astype(np.uint64) * _ODD
