@@ -3,10 +3,8 @@
 Documents become sets of word shingles. Equal sets form one class, and only the
 class with the smallest id is searched for. Classes that agree in a band of
 their MinHash signature share a bucket. Members of a bucket are compared with a
-few pivots of it, not with each other: the first round links what is similar to
-one of three pivots, and each later round compares members that are still apart
-with one new pivot, until a round links nothing. A pivot has met all of its
-bucket and leaves it, so later rounds handle ever fewer rows.
+few pivots of it, not with each other; two rounds of them link nearly all of a
+large family. A pivot has met all of its bucket and leaves it.
 
 Where a bucket then still holds several components, an exact prefix filter deals
 with the rest: two sets that are similar enough share one of their rarest
@@ -32,12 +30,13 @@ from billwise.llm.words import hashed_words, mix, text_slices
 from billwise.session import ship_package
 
 HASHES, BAND, BATCH = 128, 4, 32
-PIVOTS = 3
+#: Pivots of each bucket, by round.
+PIVOTS = (3, 8)
 MISS = 1e-4
 PRINT = ["n_shingles", "print_a", "print_b"]
 CELL_BITS = 22
-#: The smallest size of each class of shingle sets; sizes within a class differ by 3 % at most.
-SIZES = np.unique((1.03 ** np.arange(1000)).astype(np.int64))
+#: A vertex with more than this share of all links is joined apart from the others.
+HUB = 1000
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -146,26 +145,20 @@ def verified_pairs(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(verify, f"a {kind}, b {kind}")
 
 
-def shown_lengths(n: int, percent: int) -> Iterator[tuple[int, int]]:
-    """(size class, length) for all classes that can hold sets similar to one of ``n`` shingles.
+def shown_lengths(n: int, percent: int) -> tuple[int, int]:
+    """How many of its first shingles a set of ``n`` must show to find smaller sets, and to be found by larger ones.
 
     If two sets have k shingles in common, the first of these in any fixed order
     is followed by k - 1 more in both sets. So a set needs to show no more than
-    its first n - k + 1, k being what the smallest set of the class asks for.
+    its first n - k + 1, k being the fewest that a similar set of such a size shares.
     """
-    smallest, largest = -(-n * percent // 100), n * 100 // percent
-    first, last = np.searchsorted(SIZES, [smallest, largest], "right") - 1
-    for size_class in range(first, last + 1):
-        other = max(smallest, int(SIZES[size_class]))
-        common = -(-percent * (n + other) // (100 + percent))
-        if common <= n:
-            yield size_class, n - common + 1
+    return n - -(-n * percent // 100) + 1, n - -(-2 * n * percent // (100 + percent)) + 1
 
 
 def shingle_cells(texts: DataFrame, size: int) -> np.ndarray:
-    """How many shingles of ``texts`` (component, text) fall into each cell, 0 if all are of one component.
+    """How full the shingles of ``texts`` (component, text) make each cell, from 1 to 255, 0 if all are of one component.
 
-    A shingle's first bits name its cell.
+    A shingle's first bits name its cell. Eight steps stand for a doubling.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +177,8 @@ def shingle_cells(texts: DataFrame, size: int) -> np.ndarray:
     counted = marked.mapInArrow(count, "cell long, n long, low long, high long").groupBy("cell")
     counted = counted.agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     counted = counted.where("low != high").select("cell", "n").toArrow()
-    cells = np.zeros(1 << CELL_BITS, np.int64)
-    cells[counted.column("cell").to_numpy()] = counted.column("n").to_numpy()
+    cells = np.zeros(1 << CELL_BITS, np.uint8)
+    cells[counted.column("cell").to_numpy()] = np.minimum(8 * np.log2(counted.column("n").to_numpy()), 255)
     return cells
 
 
@@ -204,23 +197,18 @@ def prefix_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
             for row, shingles in enumerate(shingle_sets(batch.column("text"), size)):
                 n = len(shingles)
                 full = cells.value[shingles >> np.uint64(64 - CELL_BITS)]
-                order = np.lexsort((shingles, full))
-                shingles, alone = shingles[order], int((full == 0).sum())
-                own = int(np.searchsorted(SIZES, n, "right")) - 1
-                for other, length in shown_lengths(n, percent):
-                    at = np.arange(alone, max(length, alone))
-                    pair = np.full(1, min(own, other) << 32 | max(own, other), np.uint64)
-                    keys = mix(shingles[at] ^ mix(pair)).view(np.int64)
-                    for smaller in {own <= other, own < other}:
-                        values = np.full(len(at), row), keys, np.full(len(at), n), at, np.full(len(at), smaller)
-                        for column, part in zip(columns, values):
-                            column.append(part)
+                finds, found = shown_lengths(n, percent)
+                order = np.lexsort((shingles, full))[:finds]
+                order = order[full[order] > 0]
+                at = np.arange(finds - len(order), finds)
+                for column, part in zip(columns, (np.full(len(at), row), shingles[order].view(np.int64), np.full(len(at), n), at, at < found)):
+                    column.append(part)
             rows, *rest = map(np.concatenate, columns)
             ends = batch.select(["id", "component"]).take(pa.array(rows))
-            yield pa.record_batch([*ends.columns, *map(pa.array, rest)], ["id", "component", "key", "n", "at", "smaller"])
+            yield pa.record_batch([*ends.columns, *map(pa.array, rest)], ["id", "component", "key", "n", "at", "found"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, component {kind}, key long, n long, at long, smaller boolean"
+    schema = f"id {kind}, component {kind}, key long, n long, at long, found boolean"
     shown = texts.select("id", "component", "text").mapInArrow(show, schema)
     parts = shown.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mains = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
@@ -228,10 +216,11 @@ def prefix_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
     shown = shown.withColumn("main", F.col("component") == F.col("main"))
     # Members of a key's largest component never meet each other, so the work follows the pairs of different components.
     meets = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    a = shown.where("smaller").withColumn("meets", F.explode(meets)).alias("a")
-    b = shown.where("not smaller").alias("b")
+    a = shown.withColumn("meets", F.explode(meets)).alias("a")
+    b = shown.where("found").alias("b")
     shared = percent * (F.col("a.n") + F.col("b.n"))
     fits = (F.col("a.key") == F.col("b.key")) & (F.col("a.meets") == F.col("b.main")) & (F.col("a.component") != F.col("b.component"))
+    fits &= (F.col("a.n") >= F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
     for side in "ab":
         fits &= (100 + percent) * (F.col(f"{side}.n") - F.col(f"{side}.at")) >= shared
     return a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
@@ -246,6 +235,13 @@ def linked_components(links: DataFrame) -> DataFrame:
     """
     edges = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     before = None
+
+    def with_least(rows: DataFrame, least: DataFrame) -> DataFrame:
+        # The centre of a large star would put its links into one task. There are few such centres, so they travel instead.
+        hubs = F.broadcast(least.where(F.col("n") * HUB > before[0]).drop("n"))
+        others = rows.join(hubs.select("u"), "u", "left_anti").join(least.drop("n"), "u")
+        return rows.join(hubs, "u").unionByName(others)
+
     while True:
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before or not state[0]:
@@ -254,10 +250,10 @@ def linked_components(links: DataFrame) -> DataFrame:
             )
         before = state
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("n"))
+        large = with_least(both.where("v > u"), least).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+        small = with_least(large, least).select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = staged(small.select("e.u", F.col("e.m").alias("v")).where("u != v").distinct())
 
 
@@ -292,40 +288,34 @@ def near_groups(
             pairs = pairs.join(texts.withColumnsRenamed({"id": side, "text": f"text_{side}"}), side)
         return staged(verified_pairs(pairs, size, percent))
 
-    links, turn = None, 0
-    while True:
-        turns = range(turn, turn + (1 if turn else PIVOTS))
-        # First the same few members everywhere, so that few pairs link most; then others in every bucket.
-        order = ["id", "key"] if turn else ["id"]
-        ways = [F.min(F.struct(F.xxhash64(*order, F.lit(k)).alias("at"), "id", "component")) for k in turns]
-        if not turn:
-            ways[0] = F.min(F.struct(F.lit(0).cast("long").alias("at"), "id", "component"))
+    links = components = None
+    for turn, n_pivots in enumerate(PIVOTS):
+        # The same few members come first everywhere, so that few pairs link most.
+        ways = [F.min(F.struct(F.xxhash64("id", F.lit(turn), F.lit(k)).alias("at"), "id", "component")) for k in range(n_pivots)]
         pivots = staged(
             buckets.groupBy("key")
-            .agg(F.array(*ways).alias("pivots"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .agg(F.array_distinct(F.array(*ways)).alias("pivots"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low != high")
-            .select("key", F.explode(F.array_distinct("pivots")).alias("pivot"))
+            .select("key", "pivots")
         )
         pairs = (
             buckets.join(pivots, "key")
+            .select("id", "component", F.explode("pivots").alias("pivot"))
             .where(F.col("component") != F.col("pivot.component"))
             .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
             .distinct()
         )
         found = similar(pairs)
-        # A pivot has met its whole bucket and leaves it. Buckets without pivots are one component already.
-        met = pivots.groupBy("key").agg(F.collect_list("pivot.id").alias("met"))
-        buckets = buckets.join(met, "key").where(~F.array_contains("met", F.col("id"))).drop("met")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        components = staged(linked_components(links))
-        buckets = staged(
-            buckets.select("key", "id")
-            .join(components, "id", "left")
-            .select("key", "id", F.coalesce("component", "id").alias("component"))
-        )
-        turn = turns.stop
+        # A pivot has met its whole bucket and leaves it.
+        buckets = buckets.join(pivots.select("key", F.explode("pivots.id").alias("id")), ["key", "id"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = staged(linked_components(links))
+            buckets = staged(
+                buckets.select("key", "id")
+                .join(components, "id", "left")
+                .select("key", "id", F.coalesce("component", "id").alias("component"))
+            )
     apart = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     undecided = staged(buckets.join(apart, "key", "left_semi").select("id", "component").distinct())
     if not undecided.isEmpty():
