@@ -3,8 +3,7 @@
 Documents become sets of word shingles. Equal sets form one class, and only the
 class with the smallest id is searched for. Classes that agree in a band of
 their MinHash signature share a bucket. Members of a bucket are compared with a
-few pivots of it, not with each other; two rounds of them link nearly all of a
-large family. A pivot has met all of its bucket and leaves it.
+few pivots of it, not with each other, which links nearly all of a large family.
 
 Where a bucket then still holds several components, an exact prefix filter deals
 with the rest: two sets that are similar enough share one of their rarest
@@ -18,7 +17,7 @@ Pairs that come through are verified on their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +29,12 @@ from billwise.llm.words import hashed_words, mix, text_slices
 from billwise.session import ship_package
 
 HASHES, BAND, BATCH = 128, 4, 32
-#: Pivots of each bucket, by round.
-PIVOTS = (3, 8)
+PIVOTS = 3
 MISS = 1e-4
 PRINT = ["n_shingles", "print_a", "print_b"]
 CELL_BITS = 22
-#: A vertex with more than this share of all links is joined apart from the others.
-HUB = 1000
+#: So many links make one task; a few tasks spare the many steps on them most of their shuffles.
+LINKS_A_TASK = 1_000_000
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -233,15 +231,8 @@ def linked_components(links: DataFrame) -> DataFrame:
     and then the smaller ones, until each component is a star around its
     smallest id. That takes a few steps even for long chains.
     """
-    edges = staged(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
-    before = None
-
-    def with_least(rows: DataFrame, least: DataFrame) -> DataFrame:
-        # The centre of a large star would put its links into one task. There are few such centres, so they travel instead.
-        hubs = F.broadcast(least.where(F.col("n") * HUB > before[0]).drop("n"))
-        others = rows.join(hubs.select("u"), "u", "left_anti").join(least.drop("n"), "u")
-        return rows.join(hubs, "u").unionByName(others)
-
+    edges, before = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), None
+    edges = staged(edges)
     while True:
         state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before or not state[0]:
@@ -249,11 +240,12 @@ def linked_components(links: DataFrame) -> DataFrame:
                 edges.select("v", "v").distinct()
             )
         before = state
+        edges = edges.coalesce(ceil(state[0] / LINKS_A_TASK))
         both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.count(F.lit(1)).alias("n"))
-        large = with_least(both.where("v > u"), least).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
-        small = with_least(large, least).select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = staged(small.select("e.u", F.col("e.m").alias("v")).where("u != v").distinct())
 
 
@@ -275,7 +267,7 @@ def near_groups(
     first = rows.join(classes, ["id", *PRINT], "left_semi").dropDuplicates(["id"])
     banded = first.select("id", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    buckets = staged(banded.join(shared, "key", "left_semi").withColumn("component", F.col("id")))
+    buckets = staged(banded.join(shared, "key", "left_semi"))
     members = buckets.select("id").distinct()
     signatures = staged(first.select("id", "signature").join(members, "id", "left_semi"))
     texts = staged(docs.join(members, "id", "left_semi").dropDuplicates(["id"]))
@@ -288,47 +280,25 @@ def near_groups(
             pairs = pairs.join(texts.withColumnsRenamed({"id": side, "text": f"text_{side}"}), side)
         return staged(verified_pairs(pairs, size, percent))
 
-    links = components = None
-    for turn, n_pivots in enumerate(PIVOTS):
-        # The same few members come first everywhere, so that few pairs link most.
-        ways = [F.min(F.struct(F.xxhash64("id", F.lit(turn), F.lit(k)).alias("at"), "id", "component")) for k in range(n_pivots)]
-        pivots = staged(
-            buckets.groupBy("key")
-            .agg(F.array_distinct(F.array(*ways)).alias("pivots"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low != high")
-            .select("key", "pivots")
-        )
-        pairs = (
-            buckets.join(pivots, "key")
-            .select("id", "component", F.explode("pivots").alias("pivot"))
-            .where(F.col("component") != F.col("pivot.component"))
-            .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b"))
-            .distinct()
-        )
-        found = similar(pairs)
-        # A pivot has met its whole bucket and leaves it.
-        buckets = buckets.join(pivots.select("key", F.explode("pivots.id").alias("id")), ["key", "id"], "left_anti")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = staged(linked_components(links))
-            buckets = staged(
-                buckets.select("key", "id")
-                .join(components, "id", "left")
-                .select("key", "id", F.coalesce("component", "id").alias("component"))
-            )
-    apart = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    undecided = staged(buckets.join(apart, "key", "left_semi").select("id", "component").distinct())
+    # The same few members come first everywhere, so that few pairs link most.
+    ways = [F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("at"), "id")) for k in range(PIVOTS)]
+    pivots = buckets.groupBy("key").agg(F.array_distinct(F.array(*ways)["id"]).alias("pivots"))
+    met = staged(buckets.join(pivots, "key"))
+    pairs = met.select("id", F.explode("pivots").alias("pivot")).where("id != pivot")
+    links = similar(pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct())
+    components = staged(linked_components(links))
+    # A pivot has met its whole bucket. The others are decided where all that are left are one component.
+    rest = met.where(~F.array_contains("pivots", F.col("id"))).select("key", "id").join(components, "id", "left")
+    rest = rest.select("key", "id", F.coalesce("component", "id").alias("component"))
+    apart = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    undecided = staged(rest.join(apart, "key", "left_semi").select("id", "component").distinct())
     if not undecided.isEmpty():
         found = similar(prefix_pairs(texts.join(undecided, "id"), size, percent))
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            components = staged(linked_components(links))
+            components = staged(linked_components(links.union(found)))
     named = classes.withColumnRenamed("id", "first")
-    if links is not None:
-        named = named.join(components.withColumnRenamed("id", "first"), "first", "left")
-        named = named.select(*PRINT, F.coalesce("component", "first").alias("component_id"))
-    else:
-        named = named.withColumnRenamed("first", "component_id")
+    named = named.join(components.withColumnRenamed("id", "first"), "first", "left")
+    named = named.select(*PRINT, F.coalesce("component", "first").alias("component_id"))
     own = rows.select("id", *PRINT).join(named, PRINT, "left")
     component = F.coalesce("component_id", "id")
     return own.select(

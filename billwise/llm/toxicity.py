@@ -23,6 +23,8 @@ from billwise.session import ship_package
 
 FEATURE_BITS = 18
 RUNS = (4, 5)
+#: Pieces of text this small stay in a core's cache.
+SLICE_BYTES = 60_000
 #: Features of fewer texts, or those nearly as frequent in both kinds, are not learned from.
 RAREST, TELLING = 5, 0.5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +66,7 @@ class ToxicityModel:
         ship_package(labelled.sparkSession)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, n_bytes=SLICE_BYTES):
                 rows, features = _present(batch.column("text"))
                 cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
                 lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(features.astype(np.int32)))
@@ -105,7 +107,7 @@ class ToxicityModel:
         weights, offset, used = self.weights, self.offset, self.weights != 0
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, n_bytes=SLICE_BYTES):
                 rows, features = _present(batch.column("text"), used)
                 odds = offset + np.bincount(rows, weights[features], batch.num_rows)
                 yield pa.record_batch([batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(odds, -40, 40))))], ["id", "score"])
