@@ -19,6 +19,8 @@ from billwise.operators import read_ordered
 from billwise.plans import (
     audit,
     bills,
+    changes,
+    checks,
     classifier,
     committees,
     identity,
@@ -27,6 +29,7 @@ from billwise.plans import (
     refresh,
     reports,
     roster,
+    scorecards,
     similarity,
     sketches,
     sponsors,
@@ -36,7 +39,7 @@ from billwise.plans import (
 from billwise.sinks.exports import write_json_lines
 from billwise.sinks.tables import TableStore, default_store_root, fresh_run_folder
 from billwise.streaming import landings
-from billwise.sources.landing import Landing
+from billwise.sources.landing import COMMITTEE_WALKS, SPONSOR_RECHECKS, Landing
 
 
 def _land(spark: SparkSession, landing: str) -> Landing:
@@ -400,6 +403,38 @@ def roster_namesakes(spark: SparkSession, landing: str) -> DataFrame:
     return roster.roster_namesakes(_land(spark, landing).roster)
 
 
+# Changes over time and topics across sessions
+
+
+def sponsor_list_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Validity intervals of each bill's sponsor list, with who joined and left."""
+    land = _land(spark, landing)
+    return changes.sponsor_list_history(land.sponsor_responses, land.table(SPONSOR_RECHECKS))
+
+
+def committee_membership_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """Members who joined or left each committee between two complete page walks."""
+    return changes.committee_membership_changes(_land(spark, landing).table(COMMITTEE_WALKS))
+
+
+def suggest_topic_keywords(spark: SparkSession, landing: str) -> DataFrame:
+    """Words that would extend each topic's keywords at little cost in precision."""
+    land = _land(spark, landing)
+    return scorecards.suggest_topic_keywords(land.bill_entries, land.topic_keywords)
+
+
+def bill_action_latency(spark: SparkSession, landing: str) -> DataFrame:
+    """Days from first sighting to passage, per session and topic."""
+    land = _land(spark, landing)
+    return scorecards.bill_action_latency(land.bill_entries, land.topic_keywords)
+
+
+def legislator_scorecards(spark: SparkSession, landing: str) -> DataFrame:
+    """Topic bills sponsored and passed by every legislator of every session."""
+    land = _land(spark, landing)
+    return scorecards.legislator_scorecards(land.bill_entries, _all_sponsorships(spark, landing), land.topic_keywords)
+
+
 # Landing audits
 
 
@@ -432,6 +467,14 @@ def full_refresh(spark: SparkSession, landing: str, store_root: str | None = Non
     return refresh.full_refresh(_land(spark, landing), _store(spark, landing, store_root))
 
 
+def check_refreshed_tables(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Gaps, repeats and broken links in the refreshed tables, which are built first where one is missing."""
+    store = _store(spark, landing, store_root)
+    if not all(map(store.exists, refresh.PIPELINE_TABLES)):
+        refresh.full_refresh(_land(spark, landing), store)
+    return checks.check_refreshed_tables(store)
+
+
 def refresh_all_sessions(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Rebuild the seven all-session tables in order; rows written per table."""
     return refresh.refresh_all_sessions(_land(spark, landing), _store(spark, landing, store_root))

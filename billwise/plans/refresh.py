@@ -18,6 +18,19 @@ from billwise.plans.audit import quarantine_bad_responses
 from billwise.sinks.tables import TableStore
 from billwise.sources.landing import Landing
 
+#: The tables of a full refresh, in the order in which they are built.
+PIPELINE_TABLES = (
+    "src_bills",
+    "src_legislators",
+    "stg_passed_bills",
+    "stg_sponsors",
+    "stg_committee_members",
+    "stg_summaries",
+    "report_top_sponsors",
+    "report_passed_bills",
+    "report_influence_scores",
+)
+
 ROW_COUNT_SCHEMA = "table_name string, row_count bigint"
 
 

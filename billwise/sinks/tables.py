@@ -141,6 +141,13 @@ class TableStore:
         """Replace ``name`` with ``df`` and return the version just written, whatever others write meanwhile."""
         return self.spark.read.schema(df.schema).parquet(self.write(name, df))
 
+    def read_all(self, name: str, schema: str) -> DataFrame:
+        """The rows of all complete versions of ``name`` together, for tables that grow by ``write`` and are never replaced."""
+        versions = self.versions(name)
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*versions)
+
     def row_counts(self, name: str) -> DataFrame:
         """(table_name, version, row_count) of every complete version of ``name`` that has rows, without scanning them."""
         version = F.regexp_extract("_metadata.file_path", r"/(v\d{13}_[^/]*)/", 1)

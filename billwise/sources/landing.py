@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billwise.sinks.tables import TableStore
+
 BILL_ENTRIES = "bill_entries"
 LEGISLATOR_ROSTER = "legislator_roster"
 SPONSOR_RESPONSES = "sponsor_responses"
@@ -18,6 +20,8 @@ COMMITTEE_PAGES = "committee_pages"
 SUMMARY_SEARCHES = "summary_searches"
 COMMITTEE_ALLOWLIST = "committee_allowlist"
 TOPIC_KEYWORDS = "topic_keywords"
+SPONSOR_RECHECKS = "sponsor_rechecks"
+COMMITTEE_WALKS = "committee_walks"
 
 
 # Declared schemas of the landing tables. Reading with a declared schema
@@ -49,6 +53,14 @@ LANDING_SCHEMAS = {
         "request_id bigint, search_text string, state_code string, fetched_at timestamp, "
         "http_status int, body string, error string"
     ),
+    SPONSOR_RECHECKS: (
+        "request_id bigint, jurisdiction string, session string, identifiers array<string>, "
+        "fetched_at timestamp, http_status int, body string, error string"
+    ),
+    COMMITTEE_WALKS: (
+        "walk_id bigint, request_id bigint, jurisdiction string, chamber string, page int, per_page int, "
+        "fetched_at timestamp, http_status int, body string, error string"
+    ),
     COMMITTEE_ALLOWLIST: "topic string, chamber string, committee_name string",
     TOPIC_KEYWORDS: "topic string, keyword string",
 }
@@ -104,3 +116,26 @@ class Landing:
     @property
     def topic_keywords(self) -> DataFrame:
         return self.table(TOPIC_KEYWORDS)
+
+
+@dataclass(frozen=True)
+class GrowingLanding(Landing):
+    """A landing folder of which some tables grow in a store, a batch of rows at a time.
+
+    A batch is complete or not there at all, so a run that stops while it lands
+    leaves no half batch behind.
+    """
+
+    store: TableStore
+    growing: tuple[str, ...] = (SPONSOR_RESPONSES, COMMITTEE_PAGES, SUMMARY_SEARCHES)
+
+    def table(self, name: str) -> DataFrame:
+        if name in self.growing:
+            return self.store.read_all(name, LANDING_SCHEMAS[name])
+        return super().table(name)
+
+    def land(self, name: str, rows: DataFrame) -> None:
+        """Append ``rows`` to the growing table ``name``."""
+        if name not in self.growing:
+            raise ValueError(f"{name} does not grow in this landing")
+        self.store.write(name, rows)

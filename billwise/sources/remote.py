@@ -204,7 +204,8 @@ def crawl_pages(
 
     Pages 1, 2, ... are requested until one fails, does not parse or has an
     empty results list; every page requested is landed, including the one
-    that ended the walk. Scopes are independent and run in parallel.
+    that ended the walk. A scope with a ``next_page`` begins there, which takes up
+    an earlier walk. Scopes are independent and run in parallel.
     """
     tasks = tasks or max(pacing.tasks, 1)
     pacing = Pacing(pacing.rate, tasks, pacing.pause)
@@ -213,7 +214,7 @@ def crawl_pages(
         pacer = Pacer(pacing, clock, sleep, _slot())
         for pdf in frames:
             for row in _records(pdf):
-                for page in count(1):
+                for page in count(int(row.get("next_page", 1))):
                     pacer.wait()
                     request = {"service": "committees", **row, "page": page, "per_page": per_page}
                     status, body, error = _call(transport, request)
