@@ -33,6 +33,8 @@ PIVOTS = 3
 MISS = 1e-4
 PRINT = ["n_shingles", "print_a", "print_b"]
 CELL_BITS = 22
+#: Integers of 64 bits that tell sets apart before they are compared.
+WORDS = 8
 #: So many links make one task; a few tasks spare the many steps on them most of their shuffles.
 LINKS_A_TASK = 1_000_000
 _FACTORS = np.random.default_rng(7).integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -160,16 +162,16 @@ def shingle_cells(texts: DataFrame, size: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, low, high = (np.full(1 << CELL_BITS, start, np.int64) for start in (0, 2**63 - 1, -(2**63)))
         for batch in text_slices(batches):
-            for mark, shingles in zip(batch.column("mark").to_pylist(), shingle_sets(batch.column("text"), size)):
-                at, n = np.unique(shingles >> np.uint64(64 - CELL_BITS), return_counts=True)
-                total[at] += n
-                low[at], high[at] = np.minimum(low[at], mark), np.maximum(high[at], mark)
-        used = np.flatnonzero(total)
-        for k in range(0, len(used), 1 << 16):
-            at = used[k : k + (1 << 16)]
-            yield pa.record_batch([pa.array(at), *(pa.array(c[at]) for c in (total, low, high))], ["cell", "n", "low", "high"])
+            sets = list(shingle_sets(batch.column("text"), size))
+            at = (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+            marks = np.repeat(batch.column("mark").to_numpy(), [len(s) for s in sets])
+            order = np.lexsort((marks, at))
+            at, marks = at[order], marks[order]
+            first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])[: len(at)])
+            last = np.append(first[1:], len(at)) - 1
+            columns = (at[first], last - first + 1, marks[first], marks[last]) if len(at) else [at] * 4
+            yield pa.record_batch([pa.array(c) for c in columns], ["cell", "n", "low", "high"])
 
     marked = texts.select("text", F.xxhash64("component").alias("mark"))
     counted = marked.mapInArrow(count, "cell long, n long, low long, high long").groupBy("cell")
@@ -186,14 +188,18 @@ def prefix_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
     No pair that is similar enough is missing. Shingles are ordered by how full
     their cells are, so that passages which many texts share come last and make
     no pairs. Those that only one component has come first and are not shown.
+    Each set also has bits that tell whether an odd number of its shingles fall
+    to them: two sets differ in at least as many shingles as they do in bits.
     """
     cells = texts.sparkSession.sparkContext.broadcast(shingle_cells(texts, size))
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, n_bytes=1_000_000):
             columns = [[np.empty(0, kind)] for kind in (np.int64, np.int64, np.int64, np.int64, bool)]
+            odd = np.zeros((batch.num_rows, 64 * WORDS), bool)
             for row, shingles in enumerate(shingle_sets(batch.column("text"), size)):
                 n = len(shingles)
+                odd[row] = np.bincount((shingles % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS) & 1
                 full = cells.value[shingles >> np.uint64(64 - CELL_BITS)]
                 finds, found = shown_lengths(n, percent)
                 order = np.lexsort((shingles, full))[:finds]
@@ -203,10 +209,13 @@ def prefix_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
                     column.append(part)
             rows, *rest = map(np.concatenate, columns)
             ends = batch.select(["id", "component"]).take(pa.array(rows))
-            yield pa.record_batch([*ends.columns, *map(pa.array, rest)], ["id", "component", "key", "n", "at", "found"])
+            bits = np.packbits(odd, axis=1).view(np.int64)[rows].T
+            yield pa.record_batch([*ends.columns, *map(pa.array, (*rest, *bits))], ["id", "component", "key", "n", "at", "found", *words])
+
+    words = [f"bits_{k}" for k in range(WORDS)]
 
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, component {kind}, key long, n long, at long, found boolean"
+    schema = f"id {kind}, component {kind}, key long, n long, at long, found boolean, {' long, '.join(words)} long"
     shown = texts.select("id", "component", "text").mapInArrow(show, schema)
     parts = shown.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mains = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
@@ -219,6 +228,8 @@ def prefix_pairs(texts: DataFrame, size: int, percent: int) -> DataFrame:
     shared = percent * (F.col("a.n") + F.col("b.n"))
     fits = (F.col("a.key") == F.col("b.key")) & (F.col("a.meets") == F.col("b.main")) & (F.col("a.component") != F.col("b.component"))
     fits &= (F.col("a.n") >= F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
+    differing = sum(F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in words)
+    fits &= (100 + percent) * differing <= (100 - percent) * (F.col("a.n") + F.col("b.n"))
     for side in "ab":
         fits &= (100 + percent) * (F.col(f"{side}.n") - F.col(f"{side}.at")) >= shared
     return a.join(b, fits).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
@@ -244,6 +255,7 @@ def linked_components(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = staged(large)
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = staged(small.select("e.u", F.col("e.m").alias("v")).where("u != v").distinct())
