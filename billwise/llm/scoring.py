@@ -31,8 +31,9 @@ from billwise.session import ship_package
 END = np.uint64(0x5EED0FE7D)
 SEGMENT_BITS, SEGMENTS = 19, 10
 FILTER_BITS = 1 << (SEGMENT_BITS + SEGMENTS)
-BITS_PER_ENTRY = 8
-PROBES = 3
+#: A full filter holds an n-gram that it was never given in less than one of a thousand cases.
+BITS_PER_ENTRY = 16
+PROBES = 7
 COMMON = 1 << 20
 PAIR_WEIGHT = 0.1
 HELD = 4_000_000
@@ -93,8 +94,10 @@ def _positions(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
     """Places in the filter of ``grams`` at ``level``; all lie in the segment that the gram's first bits name."""
     mixed = mix(grams + np.uint64(level * int(_STEP) % 2**64))
     base = (grams >> np.uint64(64 - SEGMENTS)) << np.uint64(SEGMENT_BITS)
+    inside = np.uint64((1 << SEGMENT_BITS) - 1)
+    step = (mixed >> np.uint64(32)) | np.uint64(1)
     for k in range(PROBES):
-        yield base + ((mixed >> np.uint64(SEGMENT_BITS * k)) & np.uint64((1 << SEGMENT_BITS) - 1))
+        yield base + ((mixed + np.uint64(k) * step) & inside)
 
 
 @dataclass
@@ -219,14 +222,16 @@ def scored_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_co
     docs = docs.select(F.col(id_col).alias("id"), F.col(training).alias("training"), F.col(text_col).alias("text"))
     known = docs.where("training")
     words = staged(word_counts(known))
-    levels = F.sum(F.floor(F.log2("n")) + 1)
-    total, distinct, entries = (v or 0 for v in words.agg(F.sum("n"), F.count(F.lit(1)), levels).first())
+    low = F.pow(F.lit(2.0), F.floor(F.log2("n")))
+    sums = F.sum("n"), F.count(F.lit(1)), F.sum(F.floor(F.log2("n")) + 1), F.sum(F.sqrt(low * (2 * low - 1)))
+    total, distinct, entries, rounded = (v or 0 for v in words.agg(*sums).first())
     volumes = ceil((entries + pair_entries(known)) * BITS_PER_ENTRY / FILTER_BITS) or 1
     common = words.where(F.col("n") * COMMON > total).toArrow().sort_by("word")
     common_words, common_counts = (common.column(c).to_numpy() for c in ("word", "n"))
     shared = spark.sparkContext.broadcast((common_words, common_counts))
     grams = [spark.sparkContext.broadcast(volume) for volume in count_filter(known, total, volumes)]
-    norm = float(total + distinct + 1)
+    # The model's counts are rounded, so their own sum makes its chances add up to one.
+    norm, rounded_norm = float(total + distinct + 1), float(rounded + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = shared.value
@@ -238,8 +243,9 @@ def scored_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_co
             base = np.where(is_common, np.log10((counts[at] + 1) / norm), 0.0) if len(words) else np.zeros(len(each))
             alone, start, pairs = held_counts(grams, _single(each), _single(np.array([END])), pairs_of(said))
             before = np.concatenate([start, alone[which[:-1]]])
-            follows = np.minimum(pairs / np.maximum(before, 1), 1)
-            chance = np.log10((1 - PAIR_WEIGHT) * (alone[which] + 1) / norm + PAIR_WEIGHT * follows)
+            # A pair is no more frequent than either of its words, and unknown if one of them is.
+            follows = np.minimum(np.minimum(pairs, before), alone[which]) / np.maximum(before, 1)
+            chance = np.log10((1 - PAIR_WEIGHT) * (alone[which] + 1) / rounded_norm + PAIR_WEIGHT * follows)
             first, rare = bounds[:-1], ~is_common[which]
             columns = {
                 "id": batch.column("id"),

@@ -258,6 +258,18 @@ def test_the_filter_gives_counts_back():
     assert (held.counts(rng.integers(0, 2**63, 50_000, dtype=np.uint64)) > 0).mean() < 0.01
 
 
+def test_a_full_filter_holds_hardly_anything_else(monkeypatch):
+    monkeypatch.setattr(scoring, "SEGMENT_BITS", 14)  # a small filter, filled up
+    rng = np.random.default_rng(9)
+    size = 1 << (14 + scoring.SEGMENTS)
+    bits, grams = np.zeros(size, bool), rng.integers(0, 2**64, size // scoring.BITS_PER_ENTRY, dtype=np.uint64)
+    for places in scoring._positions(grams, 1):
+        bits[places] = True
+    held = scoring.CountFilter(np.packbits(bits, bitorder="little"))
+    assert (held.counts(grams) > 0).all()
+    assert (held.counts(rng.integers(0, 2**64, 400_000, dtype=np.uint64)) > 0).mean() < 0.001
+
+
 def test_languages_of_held_out_texts(docs, documents):
     model = LanguageModel(docs.where("doc_id % 2 = 0 and lang is not null and text is not null"))
     found = by_id(model.predict(docs.select(F.col("doc_id").alias("id"), "text")), "id")
