@@ -14,8 +14,8 @@ micro-batch's merge state is combined with the stored state and written as a
 version tagged with the batch id. A batch replayed after a failure finds its
 version already complete and skips it, so restarts from the checkpoint
 neither lose nor repeat updates. The hourly counts use Spark's own streaming
-aggregation state with a watermark; the de-duplication uses a watermark and
-the exactly-once file sink.
+aggregation state; the de-duplication keeps the request ids seen so far and uses
+the exactly-once file sink. Rows count however late they are.
 """
 
 from __future__ import annotations
