@@ -90,14 +90,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _positions(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Places in the filter of ``grams`` at ``level``; all lie in the segment that the gram's first bits name."""
+def _probes(grams: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the segment of each of ``grams`` begins, which its first bits name, and the first place and step of its probes there."""
     mixed = mix(grams + np.uint64(level * int(_STEP) % 2**64))
-    base = (grams >> np.uint64(64 - SEGMENTS)) << np.uint64(SEGMENT_BITS)
-    inside = np.uint64((1 << SEGMENT_BITS) - 1)
-    step = (mixed >> np.uint64(32)) | np.uint64(1)
-    for k in range(PROBES):
-        yield base + ((mixed + np.uint64(k) * step) & inside)
+    return (grams >> np.uint64(64 - SEGMENTS)) << np.uint64(SEGMENT_BITS), mixed, (mixed >> np.uint64(32)) | np.uint64(1)
+
+
+def _positions(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
+    """Places in the filter of ``grams`` at ``level``."""
+    base, place, step = _probes(grams, level)
+    for _ in range(PROBES):
+        yield base + (place & np.uint64((1 << SEGMENT_BITS) - 1))
+        place = place + step
 
 
 @dataclass
@@ -111,10 +115,11 @@ class CountFilter:
         levels, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
         while len(left):
             level += 1
-            held = np.ones(len(left), bool)
-            for places in _positions(grams[left], level):
-                held &= (self.bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            left = left[held]
+            base, place, step = _probes(grams[left], level)
+            for _ in range(PROBES):  # most n-grams that are not held leave at the first probes
+                at = base + (place & np.uint64((1 << SEGMENT_BITS) - 1))
+                held = (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                left, base, place, step = left[held], base[held], (place + step)[held], step[held]
             levels[left] = level
         low = 2.0 ** (levels - 1)
         return np.where(levels > 0, np.sqrt(low * (2 * low - 1)), 0.0)
