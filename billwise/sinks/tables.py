@@ -72,6 +72,14 @@ class TableStore:
         found = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()]
         return [path for path in found if path.getName().startswith("v")]
 
+    def names(self) -> list[str]:
+        """The tables of the store that have a complete version."""
+        fs, p = self._fs_path(self.root)
+        if not fs.exists(p):
+            return []
+        folders = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+        return sorted(name for name in folders if self.exists(name))
+
     def versions(self, name: str) -> list[str]:
         """Complete versions of ``name``, oldest first."""
         fs, _ = self._fs_path(self.root)
