@@ -24,8 +24,10 @@ from billwise.plans import (
     classifier,
     committees,
     identity,
+    lookups,
     master,
     network,
+    profiles,
     refresh,
     reports,
     roster,
@@ -435,6 +437,19 @@ def legislator_scorecards(spark: SparkSession, landing: str) -> DataFrame:
     return scorecards.legislator_scorecards(land.bill_entries, _all_sponsorships(spark, landing), land.topic_keywords)
 
 
+def build_bill_profiles(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Profile table: topics, sponsors, parties and own summary of every bill of every session."""
+    land = _land(spark, landing)
+    table = profiles.bill_profiles(land.bill_entries, _all_sponsorships(spark, landing), land.summary_searches, land.topic_keywords)
+    return _store(spark, landing, store_root).replace_and_read("bill_profiles", table)
+
+
+def stale_sponsor_lookups(spark: SparkSession, landing: str) -> DataFrame:
+    """Passed topic bills of all states that changed since their last successful sponsor lookup, or never had one."""
+    land = _land(spark, landing)
+    return lookups.stale_sponsor_lookups(land.bill_entries, land.sponsor_responses, land.table(SPONSOR_RECHECKS))
+
+
 # Landing audits
 
 

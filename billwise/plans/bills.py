@@ -198,6 +198,16 @@ def session_catalog(entries: DataFrame) -> DataFrame:
     return joined.select("requested_session", *meta_cols, "snapshots", "last_fetched")
 
 
+def service_sessions(entries: DataFrame) -> DataFrame:
+    """(requested_session, jurisdiction, session): how the sponsor and summary services name each landed session.
+
+    The jurisdiction is the first word of the session's name and the session its years
+    written together; either is null where the metadata lacks a part.
+    """
+    state, years = F.substring_index("session_name", " ", 1), F.concat("year_start", "year_end")
+    return session_catalog(entries).select("requested_session", state.alias("jurisdiction"), years.alias("session"))
+
+
 def bill_entry_quality_report(entries: DataFrame) -> DataFrame:
     """Per session: entry counts with nulls, unreadable statuses, bad dates and padded titles."""
     rows = _bill_entry_rows(
