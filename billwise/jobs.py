@@ -31,6 +31,7 @@ from billwise.plans import (
     refresh,
     reports,
     roster,
+    scorecard_history,
     scorecards,
     similarity,
     sketches,
@@ -437,6 +438,12 @@ def legislator_scorecards(spark: SparkSession, landing: str) -> DataFrame:
     return scorecards.legislator_scorecards(land.bill_entries, _all_sponsorships(spark, landing), land.topic_keywords)
 
 
+def monthly_scorecard_history(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
+    """Scorecards at the first day of every month; months already stored stay as they are."""
+    land, store = _land(spark, landing), _store(spark, landing, store_root)
+    return scorecard_history.extend_history(store, land.bill_entries, land.sponsor_responses, land.topic_keywords)
+
+
 def build_bill_profiles(spark: SparkSession, landing: str, store_root: str | None = None) -> DataFrame:
     """Profile table: topics, sponsors, parties and own summary of every bill of every session."""
     land = _land(spark, landing)

@@ -127,19 +127,13 @@ def sponsor_entry_rejects_for_keys(
     )
 
 
-def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
-    """Complete sponsorship entries of every jurisdiction and session.
+def every_sponsor_result(responses: DataFrame) -> DataFrame:
+    """Each result of each usable response, with its bill (``bill_key``) and what orders it.
 
-    The bill is (jurisdiction, session, identifier without spaces); its result
-    comes from the latest usable response holding such a result (ties to the
-    greater request id, then the earlier position in that response).
+    Of a bill's results, the one with the greatest (fetched_at, request_id, neg_index) is the latest.
     """
-    results = (
-        parse_sponsor_responses(
-            (
-                responses.select("jurisdiction", "session", "request_id", "fetched_at", "http_status", "body")
-            )
-        )
+    return (
+        parse_sponsor_responses(responses.select("jurisdiction", "session", "request_id", "fetched_at", "http_status", "body"))
         .select(
             "jurisdiction",
             "session",
@@ -150,8 +144,23 @@ def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
         .withColumn("bill_key", strip_spaces("result.identifier"))
         .withColumn("neg_index", -F.col("result_index"))
     )
+
+
+def people_of(result: str) -> Column:
+    """The person ids of a result's complete sponsorship entries, each once."""
+    people = F.transform(F.filter(f"{result}.sponsorships", _complete), lambda entry: entry["person"]["id"])
+    return F.array_distinct(F.array_compact(people))
+
+
+def flatten_all_sponsorships(responses: DataFrame) -> DataFrame:
+    """Complete sponsorship entries of every jurisdiction and session.
+
+    The bill is (jurisdiction, session, identifier without spaces); its result
+    comes from the latest usable response holding such a result (ties to the
+    greater request id, then the earlier position in that response).
+    """
     latest = latest_per_key(
-        results,
+        every_sponsor_result(responses),
         ["jurisdiction", "session", "bill_key"],
         ["fetched_at", "request_id", "neg_index"],
         ["result"],
