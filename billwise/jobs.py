@@ -23,6 +23,7 @@ from billwise.plans import (
     checks,
     classifier,
     committees,
+    copies,
     identity,
     lookups,
     master,
@@ -574,6 +575,12 @@ def similar_bill_descriptions(spark: SparkSession, landing: str) -> DataFrame:
     return similarity.similar_descriptions(src)
 
 
+def copied_bill_groups(spark: SparkSession, landing: str) -> DataFrame:
+    """Bills with largely the same description as others of any state and session, by group."""
+    src = bills.src_bills(_land(spark, landing).bill_entries, columns=["requested_session", "bill_id", "description"])
+    return copies.copied_bill_groups(src)
+
+
 # Learning and identity resolution
 
 

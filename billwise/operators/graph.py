@@ -6,11 +6,12 @@ session), so all graphs advance together in one set of joins per iteration.
 * ``bipartite_components``: connected components of people linked through
   shared hubs (bills), by min-label propagation over person-hub edges. It
   never materialises person-person pairs, so a bill with many sponsors costs
-  one edge per sponsor, not one per pair.
+  one edge per sponsor, not one per pair. Labels also jump to the label of
+  their label, so a long chain takes few rounds.
 * ``endorsement_pagerank``: PageRank of endorsements between the people of a
   hub. Rank flows from person to hub to person, so no pairs are made here either.
 
-Iterative loops cut their lineage with reliable ``checkpoint()`` into the
+Iterative loops cut their lineage with tables written into the
 session's checkpoint folder, so a lost executor recomputes at most one
 iteration.
 """
@@ -22,12 +23,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwise.sinks.tables import checkpoint_root
+from billwise.sinks.tables import fresh_run_folder
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the session's checkpoint folder, without its lineage.
+
+    It is read back as a table, whose size is known. ``checkpoint()`` would keep the size
+    estimated for its joins, which grows from round to round until planning takes longer than the work.
+    """
+    path = fresh_run_folder(df.sparkSession, "graph", "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bipartite_components(
@@ -36,22 +43,21 @@ def bipartite_components(
     """Component label (smallest vertex id) and size for every vertex of every graph.
 
     ``edges`` holds (keys..., vertex, hub): a vertex touches a hub. Two
-    vertices are connected when a chain of shared hubs links them.
+    vertices are connected when a chain of shared hubs links them. ``keys`` may be
+    empty, for a single graph.
     """
     keys = list(keys)
     e = edges.select(*keys, F.col(vertex).alias("v"), F.col(hub).alias("h")).distinct()
-    e = _checkpointed(e)
-    labels = _checkpointed(e.select(*keys, "v").distinct().withColumn("label", F.col("v")))
+    e = checkpointed(e)
+    labels = checkpointed(e.select(*keys, "v").distinct().withColumn("label", F.col("v")))
     while True:
         hub_min = e.join(labels, [*keys, "v"]).groupBy(*keys, "h").agg(F.min("label").alias("hl"))
         reach = e.join(hub_min, [*keys, "h"]).groupBy(*keys, "v").agg(F.min("hl").alias("nl"))
-        updated = labels.join(reach, [*keys, "v"], "left").select(
-            *keys,
-            "v",
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = _checkpointed(updated)
+        # Every label is a vertex of the same component, whose own label is at most as great.
+        ahead = labels.select(*keys, F.col("v").alias("label"), F.col("label").alias("further"))
+        least = F.least("nl", "further")
+        updated = labels.join(reach, [*keys, "v"]).join(ahead, [*keys, "label"])
+        updated = checkpointed(updated.select(*keys, "v", least.alias("label"), (least < F.col("label")).alias("changed")))
         changed = updated.where("changed").limit(1).count()
         labels = updated.drop("changed")
         if changed == 0:
@@ -83,7 +89,7 @@ def endorsement_pagerank(
     """
     keys = list(keys)
     at_vertex, at_hub = [*keys, "v"], [*keys, "h"]
-    links = _checkpointed(links.select(*keys, F.col(vertex).alias("v"), F.col(hub).alias("h"), "gives", "receives"))
+    links = checkpointed(links.select(*keys, F.col(vertex).alias("v"), F.col(hub).alias("h"), "gives", "receives"))
     receivers = links.where("receives").groupBy(*at_hub).agg(F.count(F.lit(1)).alias("receivers"))
     both = F.when(F.col("gives") & F.col("receives") & F.col("h").isNotNull(), 1).otherwise(0)
     others = F.when(F.col("gives"), F.coalesce("receivers", F.lit(0))).otherwise(0) - both
@@ -92,7 +98,7 @@ def endorsement_pagerank(
     )
     # One row per graph: adaptive execution broadcasts it where it is small.
     sizes = vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    ranks = _checkpointed(vertices.join(sizes, keys).withColumn("rank", 1 / F.col("n")))
+    ranks = checkpointed(vertices.join(sizes, keys).withColumn("rank", 1 / F.col("n")))
     share = F.when(F.col("weight") > 0, F.col("rank") / F.col("weight")).otherwise(0.0)
     moved = None
     while moved is None or moved > tolerance:
@@ -100,7 +106,7 @@ def endorsement_pagerank(
         pools = links.where("gives").join(shares, at_vertex).groupBy(*at_hub).agg(F.sum("share").alias("pool"))
         received = links.where("receives").join(pools, at_hub).groupBy(*at_vertex).agg(F.sum("pool").alias("pool"))
         got = F.coalesce("pool", F.lit(0.0)) - F.col("own") * share
-        flows = _checkpointed(ranks.join(received, at_vertex, "left").withColumn("got", got).drop("pool"))
+        flows = checkpointed(ranks.join(received, at_vertex, "left").withColumn("got", got).drop("pool"))
         totals = flows.groupBy(*keys).agg(F.sum("got").alias("total"))
         rank = damping * F.col("got") + (1 - damping * F.col("total")) / F.col("n")
         updated = flows.join(totals, keys).withColumn("step", F.abs(rank - F.col("rank"))).withColumn("rank", rank)
