@@ -155,6 +155,14 @@ def test_similar_descriptions_on_odd_text(spark):
     assert got.keys() == want.keys()
 
 
+def test_shingle_sets_are_not_broadcast(spark, capsys):
+    jobs.similar_bill_descriptions(spark, landing("sf0.01")).explain()
+    lines = capsys.readouterr().out.splitlines()
+    assert any("sh_a" in line for line in lines)
+    sent = [below for line, below in zip(lines, lines[1:]) if "BroadcastExchange" in line]
+    assert not [line for line in sent if "sh" in line.replace("[", " ").replace("#", " ").split() or "first(sh" in line or "sh_" in line]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_sketches_within_tolerance(spark, folder):
     flat = flat_rows(spark, folder)
