@@ -10,6 +10,7 @@ from billwise import jobs
 from billwise.operators import graph
 from billwise.plans.bills import src_bills
 from billwise.plans.copies import copied_bill_groups
+from billwise.plans.similarity import keyed_texts, rare_prefixes
 from billwise.sources.landing import Landing
 from tests.conftest import landing
 
@@ -60,6 +61,13 @@ def test_landed_bills(spark, folder):
     assert wanted and found_groups(jobs.copied_bill_groups(spark, land.folder)) == wanted
 
 
+def test_shingles_of_one_text_alone_are_left_out(spark):
+    bills = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e g"), (3, "p q r s t u")], "bill_id long, description string")
+    keys = {r.bill_id: r.set_key for r in keyed_texts(bills, ["bill_id"], "description").collect()}
+    shown = rare_prefixes(keyed_texts(bills, ["bill_id"], "description").drop("bill_id"), 0.5)
+    assert {r.set_key for r in shown.collect()} == {keys[1], keys[2]}
+
+
 def test_families_chains_and_odd_texts(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words[i : i + 60]) for i in range(0, 200, 4)]  # neighbours are similar, the ends are not
