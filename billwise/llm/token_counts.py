@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm.tokens import ignores_white_space, token_counter
+from billwise.operators.graph import checkpointed
 from billwise.session import ship_package
 
 CACHE = "content_digest binary, tokenizer_digest string, n_tokens long"
@@ -52,6 +53,8 @@ def token_counts(
         F.xxhash64(F.col(id_col)).alias("pick"),
         text.alias("text"),
     )
+    # Digests take a good part of the time, so they are kept for the last join.
+    digests = checkpointed(rows.drop("text"))
 
     def stored() -> DataFrame:
         own = read_cache(spark, cache).where(F.col("tokenizer_digest") == version)
@@ -65,13 +68,13 @@ def token_counts(
                 counts = pa.array(count(batch.column("text").to_pylist()), pa.int64())
                 yield pa.record_batch([batch.column("content_digest"), counts], ["content_digest", "n_tokens"])
 
-    missing = rows.select("content_digest", "pick").join(stored(), "content_digest", "left_anti")
+    missing = digests.select("content_digest", "pick").join(stored(), "content_digest", "left_anti")
     chosen = missing.groupBy("content_digest").agg(F.min("pick").alias("pick"))
     found = rows.select("content_digest", "pick", "text").join(chosen, ["content_digest", "pick"], "left_semi")
     counted = found.select("content_digest", "text").mapInArrow(encode, "content_digest binary, n_tokens long")
     counted.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache)
     return (
-        rows.select("id", "n_bytes", "content_digest")
+        digests.select("id", "n_bytes", "content_digest")
         .join(stored(), "content_digest")
         .select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
     )
