@@ -8,6 +8,7 @@ import pytest
 
 from billwise import jobs
 from billwise.operators import graph
+from billwise.plans import copies
 from billwise.plans.bills import src_bills
 from billwise.plans.copies import copied_bill_groups
 from billwise.plans.similarity import keyed_texts, rare_prefixes
@@ -82,6 +83,16 @@ def test_families_chains_and_odd_texts(spark):
     assert copied_bill_groups(bills.where("false")).count() == 0
 
 
+def test_a_long_shared_passage_makes_no_candidates(spark, monkeypatch):
+    passage = [f"w{i}" for i in range(170)]  # too much of each text is its own for any two to be similar
+    rows = [(i % 3, i, " ".join([*passage, *[f"own{i}.{k}" for k in range(30)]])) for i in range(40)]
+    candidates, verify = [], copies.verified_pairs
+    monkeypatch.setattr(copies, "verified_pairs", lambda pairs, *rest: candidates.append(pairs.count()) or verify(pairs, *rest))
+    bills = spark.createDataFrame(rows, "requested_session long, bill_id long, description string")
+    assert copied_bill_groups(bills).count() == 0
+    assert candidates and sum(candidates) <= len(rows)
+
+
 def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
     stored, store = [], graph.checkpointed
     monkeypatch.setattr(graph, "checkpointed", lambda df: stored.append(1) or store(df))
