@@ -16,6 +16,23 @@ from billwise.sources.responses import OK_STATUS, parse_body
 DOCUMENT = ["snapshot_id", "fetched_at", "requested_session"]
 
 
+def whole_bill_lists(responses: DataFrame) -> DataFrame:
+    """Fetched bill lists, one row per response with its parts joined.
+
+    A download that broke off has status 0, its error and no body.
+    """
+    parts = F.array_sort(F.collect_set(F.when(F.col("body").isNotNull(), F.struct("part", "body"))))
+    joined = responses.groupBy("request_id", "requested_session").agg(
+        F.min("fetched_at").alias("fetched_at"),
+        F.min("http_status").alias("http_status"),
+        parts.alias("parts"),
+        F.max_by("error", "part").alias("error"),
+    )
+    whole = (F.col("http_status") != 0) & (F.size("parts") > 0)
+    body = F.when(whole, F.array_join(F.col("parts.body"), ""))
+    return joined.select("request_id", "requested_session", "fetched_at", "http_status", body.alias("body"), "error")
+
+
 def bill_list_entries(documents: DataFrame) -> DataFrame:
     """One row per entry of each document (snapshot_id, fetched_at, requested_session, body), with its object key.
 

@@ -1,6 +1,6 @@
 """Fetch raw responses from the legislative web services as Spark jobs.
 
-Requests run on executors inside ``mapInPandas``. Each job lands the **raw**
+Requests run on executors inside ``mapInPandas`` or ``mapInArrow``. Each job lands the **raw**
 response (request key, fetch time, status, body, error) and nothing else:
 parsing happens afterwards in native expressions, so landed responses can be
 replayed and re-parsed without calling the services again.
@@ -27,11 +27,12 @@ import datetime as dt
 import json
 import time
 import uuid
-from itertools import count
-from collections.abc import Callable, Iterator
+from itertools import chain, count, groupby
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,22 @@ COMMITTEE_LANDING_SCHEMA = (
     "fetched_at timestamp, http_status int, body string, error string"
 )
 BILL_LIST_LANDING_SCHEMA = (
-    "request_id bigint, requested_session bigint, fetched_at timestamp, http_status int, body string, error string"
+    "request_id bigint, requested_session bigint, fetched_at timestamp, http_status int, body string, error string, "
+    "part int"
 )
+BILL_LIST_ARROW_SCHEMA = pa.schema(
+    {
+        "request_id": pa.int64(),
+        "requested_session": pa.int64(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "error": pa.string(),
+        "part": pa.int32(),
+    }
+)
+# A bill list may be longer than a worker's memory, so it lands in rows of at most so many characters.
+BILL_LIST_PART_CHARACTERS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -230,6 +245,31 @@ def crawl_pages(
     return distinct.repartition(tasks).mapInPandas(run, COMMITTEE_LANDING_SCHEMA)
 
 
+def _parts(body: str | Iterable[str], size: int) -> Iterator[str]:
+    """The text of ``body``, a string or the pieces of one, in parts of at most ``size`` characters."""
+    held, length = [], 0
+    for piece in [body] if isinstance(body, str) else body:
+        for start in range(0, len(piece), size):
+            text = piece[start : start + size]
+            if length + len(text) > size:
+                yield "".join(held)
+                held, length = [], 0
+            held.append(text)
+            length += len(text)
+    yield "".join(held)
+
+
+def _landed_parts(status: int, body: str | Iterable[str] | None, error: str | None, size: int) -> Iterator[tuple]:
+    """(status, body, error, part) of each row that a response lands as."""
+    part = 0
+    try:
+        for text in [None] if body is None else _parts(body, size):
+            yield status, text, error, part
+            part += 1
+    except Exception as exc:  # the download broke off; land that too
+        yield 0, None, f"{type(exc).__name__}: {exc}", part
+
+
 def fetch_bill_lists(
     sessions: DataFrame,
     transport: Transport,
@@ -237,24 +277,42 @@ def fetch_bill_lists(
     tasks: int | None = None,
     clock=time.monotonic,
     sleep=time.sleep,
+    part_size: int = BILL_LIST_PART_CHARACTERS,
 ) -> DataFrame:
-    """Download each requested session's keyed bill list; raw responses landed with the session."""
+    """Download each requested session's keyed bill list; raw responses landed with the session.
+
+    The transport may return the body as an iterable of strings, which is read
+    while it is landed. A response lands as one row per ``part_size`` characters,
+    numbered by ``part``; ``bill_lists.whole_bill_lists`` joins them. A download
+    that breaks off ends with a part of status 0 and the error.
+
+    A session is requested once. If ``sessions`` has a column ``part``, a session
+    may have several rows: the request holds the first, and all of them in that
+    order as the iterator ``rows``, so that long recorded answers can be attached.
+    """
     tasks = tasks or max(pacing.tasks, 1)
     pacing = Pacing(pacing.rate, tasks, pacing.pause)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pacer = Pacer(pacing, clock, sleep, _slot())
-        for pdf in frames:
-            out = []
-            for row in _records(pdf):
-                pacer.wait()
-                status, body, error = _call(transport, {"service": "bill_lists", **row})
-                out.append((new_request_id(), int(row["requested_session"]), _utc_now(), status, body, error))
-            yield _with_timestamps(pd.DataFrame(out, columns=[c.split()[0] for c in BILL_LIST_LANDING_SCHEMA.split(", ")]))
+        # Only the row in use becomes Python objects; a batch of long texts takes several times its size as such.
+        rows = (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+        for session, own in groupby(rows, lambda row: row["requested_session"]):
+            first = next(own)
+            pacer.wait()
+            response = _call(transport, {"service": "bill_lists", **first, "rows": chain([first], own)})
+            request = (new_request_id(), int(session), _utc_now())
+            for landed in _landed_parts(*response, part_size):
+                row = dict(zip(BILL_LIST_ARROW_SCHEMA.names, (*request, *landed)))
+                yield pa.RecordBatch.from_pylist([row], schema=BILL_LIST_ARROW_SCHEMA)
 
     ship_package(sessions.sparkSession)
-    distinct = sessions.dropDuplicates(["requested_session"])
-    return distinct.repartition(tasks).mapInPandas(run, BILL_LIST_LANDING_SCHEMA)
+    if "part" in sessions.columns:
+        order = ["requested_session", "part"]
+        dealt = sessions.repartition(tasks, "requested_session").dropDuplicates(order).sortWithinPartitions(*order)
+    else:
+        dealt = sessions.dropDuplicates(["requested_session"]).repartition(tasks)
+    return dealt.mapInArrow(run, BILL_LIST_LANDING_SCHEMA)
 
 
 def requested_sessions(entries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from billwise.sources import remote
+from billwise.sources.bill_lists import whole_bill_lists
 
 
 class FakeClock:
@@ -115,3 +116,40 @@ def test_fetch_times_do_not_follow_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert abs(fetched - time.time()) < 600
+
+
+def list_transport(request):
+    # Made-up bill lists: session 1 is sent in pieces, 2 breaks off, 3 comes as one string, 4 is refused.
+    def pieces(broken):
+        for i in range(5):
+            yield f"<{i}é>" * 4
+        if broken:
+            raise ConnectionError("reset by peer")
+
+    session = request["requested_session"]
+    if session == 4:
+        return 429, None, "HTTP 429"
+    return 200, "0123456789" * 3 if session == 3 else pieces(session == 2), None
+
+
+def test_bill_lists_land_in_parts_of_bounded_length(spark):
+    sessions = spark.createDataFrame([(1,), (2,), (3,), (4,), (1,)], "requested_session bigint")
+    landed = remote.fetch_bill_lists(sessions, list_transport, tasks=2, part_size=7).localCheckpoint()
+    rows = landed.collect()
+    assert max(len(r.body) for r in rows if r.body is not None) <= 7
+    assert len({r.request_id for r in rows}) == 4
+    whole = {r.requested_session: (r.http_status, r.body, r.error) for r in whole_bill_lists(landed).collect()}
+    assert whole == {
+        1: (200, "".join(f"<{i}é>" * 4 for i in range(5)), None),
+        2: (0, None, "ConnectionError: reset by peer"),
+        3: (200, "0123456789" * 3, None),
+        4: (429, None, "HTTP 429"),
+    }
+
+
+def test_answers_attached_in_several_rows_reach_one_request_in_order(spark):
+    rows = [(s, p, f"{s}.{p} ") for p in reversed(range(30)) for s in (1, 2, 3)]
+    sessions = spark.createDataFrame(rows + rows[:5], "requested_session bigint, part int, text string")
+    echo = lambda request: (200, (row["text"] for row in request["rows"]), None)
+    landed = remote.fetch_bill_lists(sessions, echo, tasks=2).collect()
+    assert sorted(r.body for r in landed) == ["".join(f"{s}.{p} " for p in range(30)) for s in (1, 2, 3)]
